@@ -441,11 +441,12 @@ def issue_lifecycle(issues: DataFrame) -> DataFrame:
     )
 
 
-def fct_issues_from(issues: DataFrame, people: DataFrame, as_of=None) -> DataFrame:
-    """The issue fact: keys, milestone dates, clamped KPIs, flags and age bucket.
+def issue_facts(issues: DataFrame, as_of=None) -> DataFrame:
+    """Fact columns that need no other table: dates, KPIs, flags and age bucket.
 
-    The snapshot ('today') is the greatest creation time unless ``as_of`` (a date
+    The snapshot ('today') is the greatest creation date unless ``as_of`` (a date
     Column) is given; it is a one-row aggregate, broadcast to every issue.
+    Keeps ``_modifier`` (the modifier's person id) for the key lookup.
     """
     life = issue_lifecycle(issues)
     if as_of is None:
@@ -453,13 +454,13 @@ def fct_issues_from(issues: DataFrame, people: DataFrame, as_of=None) -> DataFra
         life = life.crossJoin(F.broadcast(snap))
     else:
         life = life.withColumn("_snapshot", as_of)
-    modifiers = people.select(F.col("SourceUserId").alias("_modifier"), F.col("PersonKey").alias("ModifiedByPersonKey"))
-    fact = life.join(modifiers, "_modifier", "left").select(
+    identified = F.col("_identified").cast("date")
+    return life.select(
         "NaturalKey",
-        "ModifiedByPersonKey",
+        "_modifier",
         F.col("_created").cast("date").alias("CreatedDate"),
         F.col("_occurred").cast("date").alias("OccurredDate"),
-        F.col("_identified").cast("date").alias("IdentifiedDate"),
+        identified.alias("IdentifiedDate"),
         F.col("_resolved").cast("date").alias("ResolutionDate"),
         C.date_key("_created").alias("CreatedDateKey"),
         "Title",
@@ -468,16 +469,29 @@ def fct_issues_from(issues: DataFrame, people: DataFrame, as_of=None) -> DataFra
         "IsExternalIssue",
         "ImpactsCustomer",
         "OwnerCount",
-        C.clamped_days(F.col("_occurred").cast("date"), F.col("_identified").cast("date")).alias("DaysToIdentify"),
-        C.clamped_days(F.col("_identified").cast("date"), F.col("_resolved").cast("date")).alias("DaysToResolve"),
-        C.clamped_days(F.col("_identified").cast("date"), "_snapshot").alias("IssueAgeDays"),
+        C.clamped_days(F.col("_occurred").cast("date"), identified).alias("DaysToIdentify"),
+        C.clamped_days(identified, F.col("_resolved").cast("date")).alias("DaysToResolve"),
+        C.clamped_days(identified, "_snapshot").alias("IssueAgeDays"),
         (~C.is_closed("_status")).alias("IsOpen"),
         (F.col("OwnerCount") == 0).alias("IsOrphaned"),
-        C.age_bucket("_status", F.col("_identified").cast("date"), "_snapshot").alias("AgeBucket"),
+        C.age_bucket("_status", identified, "_snapshot").alias("AgeBucket"),
     )
+
+
+def fct_issues_from(issues: DataFrame, people: DataFrame, as_of=None) -> DataFrame:
+    """The issue fact: surrogate key, modifier key, dates, KPIs, flags and age bucket."""
+    modifiers = people.select(
+        F.col("SourceUserId").alias("_modifier"), F.col("PersonKey").alias("ModifiedByPersonKey")
+    )
+    fact = issue_facts(issues, as_of).join(modifiers, "_modifier", "left")
     return with_dense_key(fact, "NaturalKey", "IssueKey").select(*FACT_OUTPUT)
 
 
+def load_facts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Unkeyed fact rows, for reports that group or filter the fact."""
+    return issue_facts(load_current(spark, tables_dir, FACT_COLUMNS), as_of)
+
+
 def load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = load_current(spark, tables_dir, FACT_COLUMNS + ["contributors"])
     return fct_issues_from(cur, dim_person_from(cur))
@@ -493,7 +507,7 @@ FCT_ISSUES_SQL = Q.FACT_CTES + " SELECT * FROM fact"
 
 def age_bucket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current issues per age bucket and their mean age in days."""
-    fact = load_fact(spark, tables_dir)
+    fact = load_facts(spark, tables_dir)
     return fact.groupBy("AgeBucket").agg(
         F.count(F.lit(1)).alias("issues"), F.avg("IssueAgeDays").cast("double").alias("avg_age_days")
     )
