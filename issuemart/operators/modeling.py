@@ -25,13 +25,22 @@ def latest_per_key(df: DataFrame, key: str, order: str, columns: list[str] | Non
     )
 
 
-def earliest_per_key(df: DataFrame, key: str, order: str, columns: list[str] | None = None) -> DataFrame:
-    """For each non-null ``key``, its row with the least ``order`` value (see latest_per_key)."""
+def earliest_per_key(df: DataFrame, key: str, order: str, columns: list[str] | None = None,
+                     prefer_complete: bool = False) -> DataFrame:
+    """For each non-null ``key``, its row with the least ``order`` value (see latest_per_key).
+
+    With ``prefer_complete``, copies tied on ``order`` are resolved deterministically:
+    the copy with the fewest null values wins, then the smallest values.
+    """
     cols = columns if columns is not None else [c for c in df.columns if c != key]
+    rank = F.col(order)
+    if prefer_complete:
+        nulls = sum(F.col(c).isNull().cast("int") for c in cols)
+        rank = F.struct(F.col(order), nulls, *[F.col(c) for c in cols])
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_first"))
+        .agg(F.min_by(F.struct(*cols), rank).alias("_first"))
         .select(key, "_first.*")
     )
 

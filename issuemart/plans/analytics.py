@@ -439,7 +439,7 @@ def hybrid_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 HYBRID_STATUS_SQL = (
     "WITH " + Q.CURRENT_RECORDS_CTE + ", ev AS (SELECT Id, e.event AS name, " + Q.ts("e.timestamp") + " AS t "
     "FROM (SELECT Id, unnest(events) AS e FROM cur)), "
-    "lt AS (SELECT Id, arg_max(name, (t, name)) AS name FROM ev WHERE t IS NOT NULL GROUP BY Id) "
+    "lt AS (SELECT Id, arg_max({'n': name}, (t, name)).n AS name FROM ev WHERE t IS NOT NULL GROUP BY Id) "
     "SELECT cur.Id AS IssueId, coalesce(cur.issueStatus.Status, lt.name, 'raised') AS status FROM cur LEFT JOIN lt ON lt.Id = cur.Id"
 )
 

@@ -23,13 +23,15 @@ def first_deliveries(audit: DataFrame) -> DataFrame:
     """One row per event_seq from its earliest delivery, with normalised time and actor.
 
     Re-deliveries and exact repeats collapse in a ``min_by`` aggregate that combines
-    map-side, so a burst of repeats never lands in one task.
+    map-side, so a burst of repeats never lands in one task. Copies delivered at the
+    same earliest time resolve to the most complete one (fewest nulls), then by value.
     """
     first = earliest_per_key(
         audit.select("event_seq", "IssueId", "event", "timestamp", "by", "carrier", "received_at"),
         "event_seq",
         "received_at",
         ["IssueId", "event", "timestamp", "by", "carrier", "received_at"],
+        prefer_complete=True,
     )
     return first.select(
         "event_seq",
@@ -48,10 +50,17 @@ def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_deliveries(read_table(spark, tables_dir, AUDIT))
 
 
+# First delivery of each event: earliest arrival, then the copy with fewest nulls, then
+# the smallest values (nulls first, as Spark orders structs).
+FIRST_DELIVERY_CTE = (
+    "ev AS (SELECT event_seq, IssueId, event, \"timestamp\" AS ts_text, \"by\" AS by_s, carrier, received_at "
+    "FROM audit_log WHERE event_seq IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_seq ORDER BY received_at, "
+    "(IssueId IS NULL)::INT + (event IS NULL)::INT + (\"timestamp\" IS NULL)::INT + (\"by\" IS NULL)::INT "
+    "+ (carrier IS NULL)::INT, IssueId NULLS FIRST, event NULLS FIRST, \"timestamp\" NULLS FIRST, "
+    "\"by\".Id NULLS FIRST, \"by\".FriendlyName NULLS FIRST, carrier NULLS FIRST) = 1)"
+)
 EVENTS_CTE = (
-    "ev AS (SELECT event_seq, arg_min(IssueId, received_at) AS IssueId, arg_min(event, received_at) AS event, "
-    "arg_min(\"timestamp\", received_at) AS ts_text, arg_min(\"by\", received_at) AS by_s, "
-    "arg_min(carrier, received_at) AS carrier, min(received_at) AS received_at FROM audit_log GROUP BY event_seq), "
+    FIRST_DELIVERY_CTE + ", "
     "events AS (SELECT event_seq, IssueId, event, " + Q.ts("ts_text") + " AS event_time, by_s.Id AS actor, "
     "by_s.FriendlyName AS actor_name, carrier, received_at FROM ev)"
 )
@@ -203,7 +212,7 @@ def latest_issue_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_ISSUE_STATE_SQL = (
-    "WITH " + EVENTS_CTE + " SELECT IssueId, arg_max(event, (event_time, event_seq)) AS last_event, "
+    "WITH " + EVENTS_CTE + " SELECT IssueId, arg_max({'e': event}, (event_time, event_seq)).e AS last_event, "
     "max(event_time) AS last_event_time, count(*) AS events, bool_or(coalesce(event = 'closed', false)) AS closed_seen "
     "FROM events WHERE IssueId IS NOT NULL AND event_time IS NOT NULL GROUP BY IssueId"
 )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from issuemart.functions import columns as C
 from issuemart.functions.timestamps import normalize_timestamp
-from issuemart.operators.modeling import earliest_per_key
 from issuemart.operators.quality import check_foreign_key, check_unique, null_profile, required_field_counts
 from issuemart.plans import issues as I
+from issuemart.plans.audit import FIRST_DELIVERY_CTE, load_events
 from issuemart.plans import sqlparts as Q
 from issuemart.session import pin_utc
 from issuemart.sources.tables import read_table
@@ -124,9 +124,7 @@ ATTRIBUTE_KEY_DRIFT_SQL = (
 
 def audit_orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit events whose issue id is null or matches no delivered issue."""
-    pin_utc(spark)
-    audit = read_table(spark, tables_dir, "audit_log").select("event_seq", "IssueId", "received_at")
-    first = earliest_per_key(audit, "event_seq", "received_at", ["IssueId", "received_at"])
+    first = load_events(spark, tables_dir).select("event_seq", "IssueId", "received_at")
     known = read_table(spark, tables_dir, I.RECORDS).select(F.col("Id").alias("IssueId")).where(
         F.col("IssueId").isNotNull()
     ).distinct()
@@ -137,7 +135,7 @@ def audit_orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 AUDIT_ORPHAN_EVENTS_SQL = (
-    "WITH f AS (SELECT event_seq, arg_min(IssueId, received_at) AS IssueId, min(received_at) AS first_received_at "
-    "FROM audit_log GROUP BY event_seq) SELECT event_seq, IssueId, first_received_at FROM f "
+    "WITH " + FIRST_DELIVERY_CTE + ", f AS (SELECT event_seq, IssueId, received_at AS first_received_at FROM ev) "
+    "SELECT event_seq, IssueId, first_received_at FROM f "
     "WHERE IssueId IS NULL OR IssueId NOT IN (SELECT Id FROM issue_records WHERE Id IS NOT NULL)"
 )
