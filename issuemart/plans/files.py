@@ -101,3 +101,29 @@ def land_raw_issue_files(spark: SparkSession, tables_dir: str, raw_dir: str | No
 LAND_RAW_ISSUE_FILES_SQL = (
     "SELECT DISTINCT file_name, landed_at, payload, CAST(octet_length(encode(payload)) AS BIGINT) AS payload_bytes FROM issue_files"
 )
+
+
+def _element_rows(array: str) -> str:
+    return (
+        f"SELECT coalesce(sum(CASE WHEN json_type(j, '$.{array}') = 'ARRAY' "
+        f"THEN json_array_length(j, '$.{array}') ELSE 0 END), 0) FROM issues"
+    )
+
+
+# Row counts of the unpacked tables, from DuckDB's own JSON functions.
+UNPACK_ISSUE_FILES_SQL = (
+    "WITH docs AS (SELECT DISTINCT file_name, payload FROM issue_files), "
+    "valid AS (SELECT * FROM docs WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END), "
+    "issues AS (SELECT unnest(CAST(json_extract(payload, '$.issues') AS JSON[])) AS j FROM valid "
+    "WHERE json_type(payload, '$.issues') = 'ARRAY') "
+    "SELECT 'src_Issues' AS table_name, CAST((SELECT count(*) FROM issues) AS BIGINT) AS row_count "
+    + "".join(
+        f"UNION ALL SELECT '{name}', CAST(({_element_rows(array)}) AS BIGINT) "
+        for name, array in [("src_Owners", "owners"), ("src_Contributors", "contributors"),
+                            ("src_Departments", "departments"), ("src_Tags", "tags"),
+                            ("src_Attachments", "attachments"), ("src_Events", "events")]
+    )
+    + "UNION ALL SELECT 'src_CustomAttributes', CAST((SELECT count(*) FROM (SELECT unnest(json_keys(j, '$.CustomAttributeData')) AS k, j FROM issues "
+    "WHERE json_type(j, '$.CustomAttributeData') = 'OBJECT') WHERE json_type(j, '$.CustomAttributeData.\"' || k || '\"') <> 'NULL') AS BIGINT) "
+    "UNION ALL SELECT 'quarantine', CAST((SELECT count(*) FROM docs) - (SELECT count(*) FROM valid) AS BIGINT)"
+)

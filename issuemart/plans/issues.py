@@ -62,8 +62,8 @@ def load_current(spark: SparkSession, tables_dir: str, columns: list[str] | None
 
 # ---------------------------------------------------------------- source tables
 
-def src_issues_from(issues: DataFrame) -> DataFrame:
-    """The thirteen flat source columns; a null parent struct gives null leaves."""
+def src_issues_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The thirteen flat source columns (then ``extra``); a null parent struct gives null leaves."""
     return issues.select(
         F.col("Id").alias("IssueId"),
         "Title",
@@ -78,6 +78,7 @@ def src_issues_from(issues: DataFrame) -> DataFrame:
         F.col("modifiedByUser.Id").alias("ModifiedBy_UserId"),
         F.col("modifiedByUser.FriendlyName").alias("ModifiedBy_Name"),
         F.col("modifiedByUser.Email").alias("ModifiedBy_Email"),
+        *(extra or []),
     )
 
 

@@ -8,6 +8,7 @@ from compare import compare
 from issuemart.plans import analytics as A
 from issuemart.plans import audit as U
 from issuemart.plans import files as FI
+from issuemart.plans import incremental as INC
 from issuemart.plans import issues as I
 from issuemart.plans import quality as QC
 
@@ -72,6 +73,18 @@ CASES = {
 }
 
 
+
+CASES.update({
+    "unpack_issue_files": (FI.unpack_issue_files, FI.UNPACK_ISSUE_FILES_SQL),
+    "incremental_extract": (INC.incremental_extract, INC.INCREMENTAL_EXTRACT_SQL),
+    "upsert_issue_current": (INC.upsert_issue_current, INC.UPSERT_ISSUE_CURRENT_SQL),
+    "incremental_issue_merge": (INC.incremental_issue_merge, INC.INCREMENTAL_ISSUE_MERGE_SQL),
+    "audit_log_incremental_load": (INC.audit_log_incremental_load, INC.AUDIT_LOG_INCREMENTAL_LOAD_SQL),
+    "rerun_batch_partition": (INC.rerun_batch_partition, INC.RERUN_BATCH_PARTITION_SQL),
+    "issue_version_history": (INC.issue_version_history, INC.ISSUE_VERSION_HISTORY_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
