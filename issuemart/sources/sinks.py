@@ -62,6 +62,7 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[st
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV folder with a header row; null is an empty field, dates yyyy-MM-dd.
 
+    Text is written as given (Spark's writer would trim surrounding white space).
     Files are written in parallel; one file only on request (that narrows the last stage).
     """
     out = df.coalesce(1) if single_file else df
@@ -70,6 +71,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

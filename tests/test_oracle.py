@@ -10,6 +10,7 @@ from issuemart.plans import audit as U
 from issuemart.plans import files as FI
 from issuemart.plans import incremental as INC
 from issuemart.plans import issues as I
+from issuemart.plans import marts as M
 from issuemart.plans import quality as QC
 
 CASES = {
@@ -82,6 +83,8 @@ CASES.update({
     "audit_log_incremental_load": (INC.audit_log_incremental_load, INC.AUDIT_LOG_INCREMENTAL_LOAD_SQL),
     "rerun_batch_partition": (INC.rerun_batch_partition, INC.RERUN_BATCH_PARTITION_SQL),
     "issue_version_history": (INC.issue_version_history, INC.ISSUE_VERSION_HISTORY_SQL),
+    "build_issue_marts": (M.build_issue_marts, M.BUILD_ISSUE_MARTS_SQL),
+    "export_marts_csv": (M.export_marts_csv, M.EXPORT_MARTS_CSV_SQL),
 })
 
 
