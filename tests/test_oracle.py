@@ -66,8 +66,8 @@ CASES = {
     "late_event_report": (U.late_event_report, U.LATE_EVENT_REPORT_SQL),
     "event_volume_windows": (U.event_volume_windows, U.EVENT_VOLUME_WINDOWS_SQL),
     "actor_sessions": (U.actor_sessions, U.ACTOR_SESSIONS_SQL),
-    "stream_latest_issue_state": (U.latest_issue_state, U.LATEST_ISSUE_STATE_SQL),
-    "stream_audit_dedup": (U.audit_dedup, U.AUDIT_DEDUP_SQL),
+    "latest_issue_state": (U.latest_issue_state, U.LATEST_ISSUE_STATE_SQL),
+    "audit_dedup": (U.audit_dedup, U.AUDIT_DEDUP_SQL),
     "quarantine_malformed_files": (FI.quarantine_malformed_files, FI.QUARANTINE_MALFORMED_FILES_SQL),
     "unwrap_issue_envelope": (FI.unwrap_issue_envelope, FI.UNWRAP_ISSUE_ENVELOPE_SQL),
     "land_raw_issue_files": (FI.land_raw_issue_files, FI.LAND_RAW_ISSUE_FILES_SQL),
