@@ -466,3 +466,38 @@ ATTRIBUTE_PIVOT_SQL = (
     "WITH " + Q.CURRENT_RECORDS_CTE + " SELECT Id AS IssueKey, "
     + ", ".join(f"CustomAttributeData['{k}'] AS {k}" for k in PIVOT_KEYS) + " FROM cur"
 )
+
+
+# ---------------------------------------------------------------- near-duplicate titles
+
+NEAR_DUPLICATE_THRESHOLD = 0.8
+LEADING_ISSUE_NUMBER = r"^\s*ev-[0-9]+"
+
+
+def title_key(title) -> F.Column:
+    """Lower-cased title with dashes made '-', the leading EV number removed and white
+    space collapsed."""
+    t = C.normalize_dashes(F.lower(F.col(title)))
+    t = F.regexp_replace(t, LEADING_ISSUE_NUMBER, "")
+    return F.trim(F.regexp_replace(t, r"\s+", " "))
+
+
+def title_near_duplicates(spark: SparkSession, tables_dir: str,
+                          threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """Pairs of current issues whose title word sets have Jaccard similarity >= 0.8."""
+    from issuemart.operators.similarity import near_duplicate_pairs, word_set
+
+    cur = I.load_current(spark, tables_dir, ["Title"])
+    keyed = cur.select("Id", word_set(title_key("Title")).alias("words"))
+    pairs = near_duplicate_pairs(keyed, "Id", "words", threshold)
+    return pairs.select(F.col("id_a").alias("IssueId_a"), F.col("id_b").alias("IssueId_b"), "similarity")
+
+
+TITLE_NEAR_DUPLICATES_SQL = (
+    "WITH " + Q.CURRENT_RECORDS_CTE + ", k AS (SELECT Id, list_distinct(list_filter(string_split_regex(trim("
+    "regexp_replace(regexp_replace(replace(replace(lower(Title), '—', '-'), '–', '-'), "
+    "'^\\s*ev-[0-9]+', ''), '\\s+', ' ', 'g')), '\\s+'), lambda w: w <> '')) AS w FROM cur WHERE Title IS NOT NULL), "
+    "p AS (SELECT a.Id AS IssueId_a, b.Id AS IssueId_b, len(list_intersect(a.w, b.w)) AS i, len(a.w) + len(b.w) AS t "
+    "FROM k a JOIN k b ON a.Id < b.Id WHERE len(a.w) > 0 AND len(b.w) > 0) "
+    "SELECT IssueId_a, IssueId_b, i / (t - i) AS similarity FROM p WHERE i / (t - i) >= 0.8"
+)

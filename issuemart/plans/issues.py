@@ -577,3 +577,34 @@ LATEST_ISSUE_RECORDS_SQL = (
     "SELECT cur.Id, received_at, source_file, issueStatus.Status AS SourceStatus, CAST(d.deliveries AS BIGINT) AS deliveries, "
     "CAST(coalesce(len(events), 0) AS INTEGER) AS event_count FROM cur JOIN d ON d.Id = cur.Id"
 )
+
+
+# ---------------------------------------------------------------- identity clusters
+
+def person_identity_clusters_from(issues: DataFrame, people: DataFrame) -> DataFrame:
+    """Person ids grouped through shared mailboxes (trimmed, lower-cased), transitively."""
+    from issuemart.operators.graph import min_label_components
+
+    mailboxes = person_sightings(issues).where(F.col("Email").isNotNull()).select(
+        "SourceUserId", F.lower(F.trim("Email")).alias("mailbox")
+    )
+    labels = min_label_components(people.select("SourceUserId"), mailboxes, "SourceUserId", "mailbox",
+                                  label="cluster_id")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("SourceUserId", "cluster_id", "cluster_size")
+
+
+def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person ids that share a mailbox, linked transitively, with cluster id and size."""
+    cur = load_current(spark, tables_dir, PERSON_COLUMNS)
+    return person_identity_clusters_from(cur, dim_person_from(cur))
+
+
+PERSON_IDENTITY_CLUSTERS_SQL = (
+    "WITH RECURSIVE " + Q.FACT_CTES[len("WITH "):]
+    + ", m AS (SELECT DISTINCT uid, lower(trim(em)) AS mb FROM sightings WHERE uid IS NOT NULL AND em IS NOT NULL), "
+    "e AS (SELECT m1.uid AS a, m2.uid AS b FROM m m1 JOIN m m2 ON m1.mb = m2.mb "
+    "UNION SELECT SourceUserId, SourceUserId FROM people), "
+    "reach(src, dst) AS (SELECT a, b FROM e UNION SELECT r.src, e.b FROM reach r JOIN e ON e.a = r.dst) "
+    "SELECT src AS SourceUserId, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src"
+)

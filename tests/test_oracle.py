@@ -85,6 +85,8 @@ CASES.update({
     "issue_version_history": (INC.issue_version_history, INC.ISSUE_VERSION_HISTORY_SQL),
     "build_issue_marts": (M.build_issue_marts, M.BUILD_ISSUE_MARTS_SQL),
     "export_marts_csv": (M.export_marts_csv, M.EXPORT_MARTS_CSV_SQL),
+    "person_identity_clusters": (I.person_identity_clusters, I.PERSON_IDENTITY_CLUSTERS_SQL),
+    "title_near_duplicates": (A.title_near_duplicates, A.TITLE_NEAR_DUPLICATES_SQL),
 })
 
 
