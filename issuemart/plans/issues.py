@@ -262,10 +262,14 @@ RESOLUTION_TIME_SQL = (
 )
 
 
+def owner_count_from(issues: DataFrame) -> DataFrame:
+    """Owner entries per issue, counted inside each record's own array (no shuffle)."""
+    return issues.select(F.col("Id").alias("IssueId"), C.element_count("owners").cast("long").alias("OwnerCount"))
+
+
 def owner_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner entries per current issue (repeats and null users count), 0 when none."""
-    cur = load_current(spark, tables_dir, ["owners"])
-    return cur.select(F.col("Id").alias("IssueId"), C.element_count("owners").cast("long").alias("OwnerCount"))
+    return owner_count_from(load_current(spark, tables_dir, ["owners"]))
 
 
 OWNER_COUNT_SQL = (
