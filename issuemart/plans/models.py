@@ -261,7 +261,12 @@ def event_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: floa
     """Hours whose event count per name departs sharply from that name's usual count at the
     same hour of day (robust score: distance from the median in units of the median
     absolute deviation)."""
-    volume = hourly_volume(U.load_events(spark, tables_dir)).withColumn("hour_of_day", F.hour("hour"))
+    return score_volume(hourly_volume(U.load_events(spark, tables_dir)), threshold)
+
+
+def score_volume(hourly: DataFrame, threshold: float) -> DataFrame:
+    """Flag (hour, event) counts whose robust score against the same hour of day is high."""
+    volume = hourly.withColumn("hour_of_day", F.hour("hour"))
     keys = ["event", "hour_of_day"]
     median = volume.groupBy(*keys).agg(F.percentile("n", 0.5).alias("expected"))
     spread = volume.join(median, keys).groupBy(*keys).agg(
