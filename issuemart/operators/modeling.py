@@ -58,33 +58,31 @@ def with_dense_key(df: DataFrame, order_col: str, key_col: str, partitions: int
     """Add ``key_col`` = 1..N in ascending (binary) order of the unique, non-null ``order_col``.
 
     Same result as ``row_number().over(Window.orderBy(order_col))`` but without pulling
-    every row into one partition: rows are range-partitioned and sorted, each partition
-    numbers its rows, and a running sum of the per-partition counts (one row per
-    partition, so its size is bounded by the partition count) gives the offsets.
-    Range boundaries come from sampling, so the numbered rows are checkpointed to the
-    session's reliable checkpoint folder before counts and numbers are combined; the
-    keys therefore never depend on how the input was partitioned.
+    every row into one partition. The input is first written to the session's reliable
+    checkpoint folder, so its (possibly expensive) plan runs once and every later step
+    sees identical rows. The materialised rows are then range-partitioned and sorted;
+    each row's position inside its partition comes from its row id, and a running sum
+    of the per-partition counts (one row per partition, so bounded by the partition
+    count and broadcast) gives the offsets. Counts and numbering read the same range
+    shuffle. The keys never depend on how the input was partitioned.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
+    base = df.checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(n, F.col(order_col))
+        base.repartitionByRange(n, F.col(order_col))
         .sortWithinPartitions(order_col)
         .withColumn("_kpart", F.spark_partition_id())
-        .withColumn("_kpos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
-    stats = ranged.groupBy("_kpart").agg(
-        F.count(F.lit(1)).alias("_kcount"), F.min("_kpos").alias("_kfirst")
+        .withColumn("_kpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_kpart").cast("long"), 33))
     )
+    counts = ranged.groupBy("_kpart").agg(F.count(F.lit(1)).alias("_kcount"))
     before = Window.orderBy("_kpart").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        "_kpart", "_kfirst", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset")
-    )
+    offsets = counts.select("_kpart", F.coalesce(F.sum("_kcount").over(before), F.lit(0)).alias("_koffset"))
     return (
         ranged.join(F.broadcast(offsets), "_kpart")
-        .withColumn(key_col, (F.col("_koffset") + F.col("_kpos") - F.col("_kfirst") + 1).cast("long"))
-        .drop("_kpart", "_kpos", "_kfirst", "_koffset")
+        .withColumn(key_col, (F.col("_koffset") + F.col("_kpos") + 1).cast("long"))
+        .drop("_kpart", "_kpos", "_koffset")
     )
 
 

@@ -257,7 +257,7 @@ def workload_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     The per-role mean is a tiny aggregate (one row per role) joined back by broadcast,
     instead of a window partitioned by role, which would put a whole role in one task.
     """
-    cur = I.load_current(spark, tables_dir, I.FACT_COLUMNS + ["contributors"])
+    cur = I.staged_current(spark, tables_dir, I.FACT_COLUMNS + ["contributors"])
     bridge = I.bridge_issue_people_from(cur, I.dim_person_from(cur))
     fact = I.issue_facts(cur).select("NaturalKey", "IsOpen")
     per_person = (
@@ -304,7 +304,7 @@ DEPARTMENT_ISSUE_COUNTS_SQL = (
 
 def critical_backlog_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open critical issues per department name, with their mean age in days."""
-    cur = I.load_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
+    cur = I.staged_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
     critical = I.issue_facts(cur).where(F.col("IsOpen") & (F.col("AgeBucket") == C.BUCKET_CRITICAL))
     names = I.bridge_issue_departments_from(cur).select("IssueKey", "DepartmentName").distinct()
     pairs = critical.select("NaturalKey", "IssueAgeDays").join(

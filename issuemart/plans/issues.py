@@ -16,7 +16,7 @@ from issuemart.functions.timestamps import normalize_timestamp
 from issuemart.operators.modeling import latest_per_key, survivorship, with_dense_key
 from issuemart.operators.nested import flatten_child_array, unpivot_bag
 from issuemart.plans import sqlparts as Q
-from issuemart.session import pin_utc
+from issuemart.session import checkpoint_dir, pin_utc
 from issuemart.sources.tables import read_table
 
 RECORDS = "issue_records"
@@ -60,6 +60,17 @@ def load_current(spark: SparkSession, tables_dir: str, columns: list[str] | None
     return current_records(read_table(spark, tables_dir, RECORDS), columns)
 
 
+def staged_current(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current records written once to the reliable checkpoint folder.
+
+    For jobs that read the current records in several branches (dimension and fact,
+    links and keys): the reduction of all deliveries, a full shuffle, then runs once,
+    and the branches read its compact result.
+    """
+    checkpoint_dir(spark)
+    return load_current(spark, tables_dir, columns).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- source tables
 
 def src_issues_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -387,7 +398,7 @@ def bridge_issue_people_from(issues: DataFrame, people: DataFrame) -> DataFrame:
 
 def bridge_issue_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct links from issue to person for owners and contributors."""
-    cur = load_current(spark, tables_dir, PERSON_COLUMNS)
+    cur = staged_current(spark, tables_dir, PERSON_COLUMNS)
     return bridge_issue_people_from(cur, dim_person_from(cur))
 
 
@@ -498,7 +509,7 @@ def load_facts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = load_current(spark, tables_dir, FACT_COLUMNS + ["contributors"])
+    cur = staged_current(spark, tables_dir, FACT_COLUMNS + ["contributors"])
     return fct_issues_from(cur, dim_person_from(cur))
 
 
@@ -600,7 +611,7 @@ def person_identity_clusters_from(issues: DataFrame, people: DataFrame) -> DataF
 
 def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person ids that share a mailbox, linked transitively, with cluster id and size."""
-    cur = load_current(spark, tables_dir, PERSON_COLUMNS)
+    cur = staged_current(spark, tables_dir, PERSON_COLUMNS)
     return person_identity_clusters_from(cur, dim_person_from(cur))
 
 

@@ -43,7 +43,7 @@ def issue_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     Early events are those within ``EARLY_DAYS`` of identification, counted inside each
     record's own events array.
     """
-    cur = I.load_current(spark, tables_dir, _FEATURE_COLUMNS)
+    cur = I.staged_current(spark, tables_dir, _FEATURE_COLUMNS)
     identified = normalize_timestamp("DateIdentified")
     horizon = identified + F.expr(f"INTERVAL {EARLY_DAYS} DAYS")
     early = F.filter("events", lambda e: normalize_timestamp(e["timestamp"]) <= horizon)
