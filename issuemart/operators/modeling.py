@@ -105,6 +105,18 @@ def resolve_link_keys(links: DataFrame, keys: DataFrame, natural: str, surrogate
     return links.join(keys.select(F.col(natural), F.col(surrogate)), natural, "inner").drop(natural)
 
 
+def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` without sending every null-key row to one task.
+
+    Rows whose key is null can match nothing, so they skip the join and get null right
+    columns; a shuffle would otherwise hash all of them to the same partition.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    unmatched = left.where(F.col(key).isNull()).select(*left.columns, *extra)
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return matched.unionByName(unmatched)
+
+
 def count_children(parents: DataFrame, children: DataFrame, key: str, out: str) -> DataFrame:
     """Child rows per parent key, 0 when a parent has none (partial counts combine map-side)."""
     counts = children.groupBy(key).agg(F.count(F.lit(1)).alias(out))

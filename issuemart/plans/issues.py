@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from issuemart.functions import columns as C
 from issuemart.functions.timestamps import normalize_timestamp
-from issuemart.operators.modeling import latest_per_key, survivorship, with_dense_key
+from issuemart.operators.modeling import left_join_nullable_key, latest_per_key, survivorship, with_dense_key
 from issuemart.operators.nested import flatten_child_array, unpivot_bag
 from issuemart.plans import sqlparts as Q
 from issuemart.session import checkpoint_dir, pin_utc
@@ -499,7 +499,7 @@ def fct_issues_from(issues: DataFrame, people: DataFrame, as_of=None) -> DataFra
     modifiers = people.select(
         F.col("SourceUserId").alias("_modifier"), F.col("PersonKey").alias("ModifiedByPersonKey")
     )
-    fact = issue_facts(issues, as_of).join(modifiers, "_modifier", "left")
+    fact = left_join_nullable_key(issue_facts(issues, as_of), modifiers, "_modifier")
     return with_dense_key(fact, "NaturalKey", "IssueKey").select(*FACT_OUTPUT)
 
 

@@ -21,9 +21,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
     Rerunning a batch rewrites exactly its own partitions and leaves the others alone.
+    The rebalance hint lets adaptive execution group rows by partition value into
+    evenly sized write tasks, splitting a partition that holds a large share of rows.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
