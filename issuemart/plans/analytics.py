@@ -501,3 +501,69 @@ TITLE_NEAR_DUPLICATES_SQL = (
     "FROM k a JOIN k b ON a.Id < b.Id WHERE len(a.w) > 0 AND len(b.w) > 0) "
     "SELECT IssueId_a, IssueId_b, i / (t - i) AS similarity FROM p WHERE i / (t - i) >= 0.8"
 )
+
+
+# ---------------------------------------------------------------- department velocity and rework
+
+
+def department_velocity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MTTI and MTTR per department name, each issue counted once per name.
+
+    Uses the same rules as ``velocity_kpis``; null names form their own group.
+    """
+    cur = I.staged_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
+    fact = I.issue_facts(cur)
+    names = I.bridge_issue_departments_from(cur).select("IssueKey", "DepartmentName").distinct()
+    joined = fact.join(names, fact["NaturalKey"] == names["IssueKey"], "inner")
+    identified = F.col("OccurredDate").isNotNull() & F.col("IdentifiedDate").isNotNull()
+    resolved = (
+        (F.col("CurrentStatus") == C.CLOSED) & F.col("IdentifiedDate").isNotNull() & F.col("ResolutionDate").isNotNull()
+    )
+    return joined.groupBy("DepartmentName").agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.avg(F.when(identified, F.col("DaysToIdentify"))).alias("mtti"),
+        F.avg(F.when(resolved, F.col("DaysToResolve"))).alias("mttr"),
+    )
+
+
+DEPARTMENT_VELOCITY_KPIS_SQL = FACT + (
+    ", names AS (SELECT DISTINCT Id AS IssueKey, d.type.Name AS DepartmentName FROM (SELECT Id, unnest(departments) AS d FROM cur)) "
+    "SELECT n.DepartmentName, count(*) AS issues, "
+    "avg(CASE WHEN OccurredDate IS NOT NULL AND IdentifiedDate IS NOT NULL THEN DaysToIdentify END) AS mtti, "
+    "avg(CASE WHEN CurrentStatus = 'closed' AND IdentifiedDate IS NOT NULL AND ResolutionDate IS NOT NULL "
+    "THEN DaysToResolve END) AS mttr FROM fact f JOIN names n ON n.IssueKey = f.NaturalKey GROUP BY n.DepartmentName"
+)
+
+
+def issue_reopen_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rework per issue: hours from the latest earlier close to each reopen.
+
+    Only reopens with a strictly earlier close count; computed inside each record's own
+    events array, so the job needs no shuffle.
+    """
+    cur = I.load_current(spark, tables_dir, ["events"])
+    timed = cur.select(F.col("Id").alias("IssueId"), timed_events("events").alias("ev"))
+    reopens = F.filter("ev", lambda p: p["name"] == F.lit("reopened"))
+
+    def gap(p):
+        closes = F.filter("ev", lambda q: (q["name"] == F.lit(C.CLOSED)) & (q["t"] < p["t"]))
+        last_close = F.array_max(F.transform(closes, lambda q: q["t"]))
+        return (F.unix_micros(p["t"]) - F.unix_micros(last_close)) / F.lit(3.6e9)
+
+    gaps = F.filter(F.transform(reopens, gap), lambda g: g.isNotNull())
+    with_gaps = timed.select("IssueId", gaps.alias("g")).where(F.size("g") > 0)
+    return with_gaps.select(
+        "IssueId",
+        F.size("g").cast("long").alias("reopens"),
+        (F.aggregate("g", F.lit(0.0), lambda a, x: a + x) / F.size("g")).alias("mean_hours_to_reopen"),
+        F.array_max("g").alias("max_hours_to_reopen"),
+    )
+
+
+ISSUE_REOPEN_CYCLE_TIMES_SQL = _TIMELINE + (
+    ", g AS (SELECT r.IssueId, (epoch_us(r.EventTime) - epoch_us((SELECT max(c.EventTime) FROM tl c WHERE c.IssueId = r.IssueId "
+    "AND c.EventName = 'closed' AND c.EventTime < r.EventTime))) / 3600000000.0 AS h FROM tl r "
+    "WHERE r.EventName = 'reopened' AND r.EventTime IS NOT NULL) "
+    "SELECT IssueId, count(*) AS reopens, avg(h) AS mean_hours_to_reopen, max(h) AS max_hours_to_reopen "
+    "FROM g WHERE h IS NOT NULL GROUP BY IssueId"
+)

@@ -87,6 +87,8 @@ CASES.update({
     "export_marts_csv": (M.export_marts_csv, M.EXPORT_MARTS_CSV_SQL),
     "person_identity_clusters": (I.person_identity_clusters, I.PERSON_IDENTITY_CLUSTERS_SQL),
     "title_near_duplicates": (A.title_near_duplicates, A.TITLE_NEAR_DUPLICATES_SQL),
+    "department_velocity_kpis": (A.department_velocity_kpis, A.DEPARTMENT_VELOCITY_KPIS_SQL),
+    "issue_reopen_cycle_times": (A.issue_reopen_cycle_times, A.ISSUE_REOPEN_CYCLE_TIMES_SQL),
 })
 
 
