@@ -88,17 +88,23 @@ BUILD_ISSUE_MARTS_SQL = (
 )
 
 
+_EMPTY_TEXT = "\u0001"
+
+
 def read_csv_mart(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV mart read back as text with its header: empty fields are null."""
-    return (
+    """A CSV mart read back as text with its header: empty fields are null, and a
+    quoted empty field (``""``) is the empty string."""
+    raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .csv(path)
     )
+    return raw.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in raw.columns})
 
 
 def export_marts_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
