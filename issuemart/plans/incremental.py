@@ -169,7 +169,7 @@ def upsert_issue_current(spark: SparkSession, tables_dir: str, out_dir: str | No
     pin_utc(spark)
     out = out_dir or scratch_path(spark, "upsert")
     records = read_table(spark, tables_dir, I.RECORDS, raw=True)
-    latest = I.current_records(records.select("Id", *I._FLAT, "owners", "received_at"))
+    latest = I.current_records(records.select("Id", *I.FLAT_SOURCE_FIELDS, "owners", "received_at"))
     updates = flat_deliveries(latest)
     stored = _stored_current(spark, tables_dir)
     merged_path = write_parquet_table(merge_latest(stored, updates), out + "/" + CURRENT)

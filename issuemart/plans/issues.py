@@ -132,13 +132,13 @@ SOURCE_TABLE_BUILDERS = {
     "src_CustomAttributes": src_custom_attributes_from,
 }
 
-_FLAT = ["Title", "Type", "RaisedAtTimestamp", "DateIdentified", "DateOccurred", "Details",
+FLAT_SOURCE_FIELDS = ["Title", "Type", "RaisedAtTimestamp", "DateIdentified", "DateOccurred", "Details",
          "ImpactsCustomer", "IsExternalIssue", "issueStatus", "modifiedByUser"]
 
 
 def src_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current issue record projected to the thirteen flat source columns."""
-    return src_issues_from(load_current(spark, tables_dir, _FLAT))
+    return src_issues_from(load_current(spark, tables_dir, FLAT_SOURCE_FIELDS))
 
 
 def src_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
