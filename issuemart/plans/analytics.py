@@ -302,14 +302,22 @@ DEPARTMENT_ISSUE_COUNTS_SQL = (
 )
 
 
+def department_names(departments) -> F.Column:
+    """Distinct department names of one issue's departments array (null kept once)."""
+    return F.array_distinct(F.transform(departments, lambda d: d["type"]["Name"]))
+
+
 def critical_backlog_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open critical issues per department name, with their mean age in days."""
-    cur = I.staged_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
-    critical = I.issue_facts(cur).where(F.col("IsOpen") & (F.col("AgeBucket") == C.BUCKET_CRITICAL))
-    names = I.bridge_issue_departments_from(cur).select("IssueKey", "DepartmentName").distinct()
-    pairs = critical.select("NaturalKey", "IssueAgeDays").join(
-        names, critical["NaturalKey"] == names["IssueKey"], "inner"
+    """Open critical issues per department name, with their mean age in days.
+
+    Each issue's distinct names come from its own departments array, so the issues are
+    grouped by name without joining back to the department bridge.
+    """
+    cur = I.load_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
+    critical = I.issue_facts(cur, keep=["departments"]).where(
+        F.col("IsOpen") & (F.col("AgeBucket") == C.BUCKET_CRITICAL)
     )
+    pairs = critical.select("IssueAgeDays", F.explode(department_names("departments")).alias("DepartmentName"))
     return pairs.groupBy("DepartmentName").agg(
         F.count(F.lit(1)).alias("issues"), F.avg("IssueAgeDays").alias("mean_age_days")
     )
@@ -509,12 +517,12 @@ TITLE_NEAR_DUPLICATES_SQL = (
 def department_velocity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MTTI and MTTR per department name, each issue counted once per name.
 
-    Uses the same rules as ``velocity_kpis``; null names form their own group.
+    Uses the same rules as ``velocity_kpis``; null names form their own group. Names
+    come from each issue's own departments array, so no join is needed.
     """
-    cur = I.staged_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
-    fact = I.issue_facts(cur)
-    names = I.bridge_issue_departments_from(cur).select("IssueKey", "DepartmentName").distinct()
-    joined = fact.join(names, fact["NaturalKey"] == names["IssueKey"], "inner")
+    cur = I.load_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
+    fact = I.issue_facts(cur, keep=["departments"])
+    joined = fact.select("*", F.explode(department_names("departments")).alias("DepartmentName"))
     identified = F.col("OccurredDate").isNotNull() & F.col("IdentifiedDate").isNotNull()
     resolved = (
         (F.col("CurrentStatus") == C.CLOSED) & F.col("IdentifiedDate").isNotNull() & F.col("ResolutionDate").isNotNull()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from issuemart.functions import columns as C
 from issuemart.functions.timestamps import normalize_timestamp
@@ -439,9 +438,13 @@ FACT_OUTPUT = [
 ]
 
 
-def issue_lifecycle(issues: DataFrame) -> DataFrame:
-    """Per-record lifecycle inputs: normalised times, status, owner count, modifier id."""
+def issue_lifecycle(issues: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per-record lifecycle inputs: normalised times, status, owner count, modifier id.
+
+    ``keep`` names extra columns of ``issues`` carried through unchanged.
+    """
     return issues.select(
+        *(keep or []),
         F.col("Id").alias("NaturalKey"),
         normalize_timestamp("RaisedAtTimestamp").alias("_created"),
         normalize_timestamp("DateIdentified").alias("_identified"),
@@ -457,14 +460,15 @@ def issue_lifecycle(issues: DataFrame) -> DataFrame:
     )
 
 
-def issue_facts(issues: DataFrame, as_of=None) -> DataFrame:
+def issue_facts(issues: DataFrame, as_of=None, keep: list[str] | None = None) -> DataFrame:
     """Fact columns that need no other table: dates, KPIs, flags and age bucket.
 
     The snapshot ('today') is the greatest creation date unless ``as_of`` (a date
     Column) is given; it is a one-row aggregate, broadcast to every issue.
-    Keeps ``_modifier`` (the modifier's person id) for the key lookup.
+    Keeps ``_modifier`` (the modifier's person id) for the key lookup, and the extra
+    ``keep`` columns of each record, so per-issue extras need no join back.
     """
-    life = issue_lifecycle(issues)
+    life = issue_lifecycle(issues, keep)
     if as_of is None:
         snap = life.agg(F.max("_created").cast("date").alias("_snapshot"))
         life = life.crossJoin(F.broadcast(snap))
@@ -491,6 +495,7 @@ def issue_facts(issues: DataFrame, as_of=None) -> DataFrame:
         (~C.is_closed("_status")).alias("IsOpen"),
         (F.col("OwnerCount") == 0).alias("IsOrphaned"),
         C.age_bucket("_status", identified, "_snapshot").alias("AgeBucket"),
+        *(keep or []),
     )
 
 

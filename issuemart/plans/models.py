@@ -21,6 +21,7 @@ from issuemart.functions.timestamps import normalize_timestamp
 from issuemart.plans import analytics as A
 from issuemart.plans import audit as U
 from issuemart.plans import issues as I
+from issuemart.session import checkpoint_dir
 
 SEED = 7
 EARLY_DAYS = 7
@@ -43,26 +44,25 @@ def issue_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     Early events are those within ``EARLY_DAYS`` of identification, counted inside each
     record's own events array.
     """
-    cur = I.staged_current(spark, tables_dir, _FEATURE_COLUMNS)
+    cur = I.load_current(spark, tables_dir, _FEATURE_COLUMNS)
     identified = normalize_timestamp("DateIdentified")
     horizon = identified + F.expr(f"INTERVAL {EARLY_DAYS} DAYS")
     early = F.filter("events", lambda e: normalize_timestamp(e["timestamp"]) <= horizon)
-    extra = cur.select(
-        F.col("Id").alias("NaturalKey"),
-        C.element_count("contributors").alias("contributors_n"),
-        C.element_count("departments").alias("departments_n"),
-        C.element_count("attachments").alias("attachments_n"),
-        C.element_count("tags").alias("tags_n"),
-        F.coalesce(F.size(early), F.lit(0)).alias("early_events"),
-        F.coalesce(F.size(F.filter(early, lambda e: e["event"] == "commented")), F.lit(0)).alias("early_comments"),
-        F.coalesce(F.col("CustomAttributeData")["priority"], F.lit("none")).alias("priority"),
-        F.coalesce(F.col("CustomAttributeData")["band"], F.lit("none")).alias("band"),
-        F.coalesce(F.col("CustomAttributeData")["escalated"], F.lit("none")).alias("escalated"),
-        F.coalesce(F.col("Title"), F.lit("")).alias("raw_title"),
-        F.coalesce(F.col("Details"), F.lit("")).alias("details"),
-    )
-    facts = I.issue_facts(cur).drop("_modifier")
-    return facts.join(extra, "NaturalKey").select(
+    extra = {
+        "contributors_n": C.element_count("contributors"),
+        "departments_n": C.element_count("departments"),
+        "attachments_n": C.element_count("attachments"),
+        "tags_n": C.element_count("tags"),
+        "early_events": F.coalesce(F.size(early), F.lit(0)),
+        "early_comments": F.coalesce(F.size(F.filter(early, lambda e: e["event"] == "commented")), F.lit(0)),
+        "priority": F.coalesce(F.col("CustomAttributeData")["priority"], F.lit("none")),
+        "band": F.coalesce(F.col("CustomAttributeData")["band"], F.lit("none")),
+        "escalated": F.coalesce(F.col("CustomAttributeData")["escalated"], F.lit("none")),
+        "raw_title": F.coalesce(F.col("Title"), F.lit("")),
+        "details": F.coalesce(F.col("Details"), F.lit("")),
+    }
+    facts = I.issue_facts(cur.withColumns(extra), keep=list(extra)).drop("_modifier")
+    return facts.select(
         "*",
         _flag_text("ImpactsCustomer").alias("impacts"),
         _flag_text("IsExternalIssue").alias("external"),
@@ -70,6 +70,17 @@ def issue_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("type_cat", F.coalesce("Type", F.lit("unknown")))
 
 
+def staged_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue features written once to the reliable checkpoint folder.
+
+    Fitting a pipeline reads its input many times (indexers, IDF, boosting rounds);
+    reading the materialised features keeps the reduction of all deliveries to a
+    single run.
+    """
+    checkpoint_dir(spark)
+    return _numeric(issue_features(spark, tables_dir)).checkpoint(eager=True)
+
+
 def _tabular_stages(extra_numeric: list[str] | None = None):
     indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[c + "_ix" for c in CATEGORICAL], outputCols=[c + "_oh" for c in CATEGORICAL],
@@ -101,7 +112,7 @@ def resolution_time_pipeline() -> Pipeline:
 
 def resolution_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted days to resolve for each open issue, from a model trained on closed ones."""
-    features = _numeric(issue_features(spark, tables_dir))
+    features = staged_features(spark, tables_dir)
     model = resolution_time_pipeline().fit(resolved_training_rows(features))
     scored = model.transform(features.where("IsOpen"))
     return scored.select(
@@ -124,7 +135,7 @@ def type_classifier_pipeline() -> Pipeline:
     cats = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in ["priority", "band", "escalated"]]
     encoder = OneHotEncoder(inputCols=[c + "_ix" for c in ["priority", "band", "escalated"]],
                             outputCols=[c + "_oh" for c in ["priority", "band", "escalated"]], handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                             family="multinomial")
     return Pipeline(stages=[tokens, tf, idf, label] + cats + [encoder, assembler, lr])
 
@@ -146,7 +157,7 @@ def type_examples(features: DataFrame) -> DataFrame:
 
 def issue_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted type for every current issue, flagging missing or inconsistent given types."""
-    examples = type_examples(issue_features(spark, tables_dir))
+    examples = type_examples(staged_features(spark, tables_dir))
     model = type_classifier_pipeline().fit(examples.where(F.col("type_label").isNotNull()))
     labels = model.stages[3].labels
     scored = model.transform(examples.withColumn("type_label", F.coalesce("type_label", F.lit(labels[0]))))
@@ -182,7 +193,7 @@ def breach_rows(features: DataFrame) -> DataFrame:
 
 def critical_breach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each open issue not yet critical passes 30 days without closing."""
-    features = _numeric(issue_features(spark, tables_dir))
+    features = staged_features(spark, tables_dir)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=_tabular_stages() + [lr]).fit(breach_rows(features))
     candidates = features.where(

@@ -6,7 +6,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from issuemart.operators.graph import min_label_components
 from issuemart.operators.modeling import with_dense_key
