@@ -139,3 +139,31 @@ AUDIT_ORPHAN_EVENTS_SQL = (
     "SELECT event_seq, IssueId, first_received_at FROM f "
     "WHERE IssueId IS NULL OR IssueId NOT IN (SELECT Id FROM issue_records WHERE Id IS NOT NULL)"
 )
+
+
+def attribute_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attribute key and arrival month, how often each value text occurs and its share.
+
+    Shows when a key's value vocabulary changes (new bands, renamed priorities). Counts
+    are aggregated first; the share divides by the (key, month) total, computed over
+    the aggregated rows, whose number follows the distinct values, not the deliveries.
+    """
+    pin_utc(spark)
+    records = read_table(spark, tables_dir, I.RECORDS).select("Id", "received_at", "CustomAttributeData")
+    entries = records.where(F.col("Id").isNotNull()).select(
+        F.trunc(F.to_date("received_at"), "month").alias("month"),
+        F.explode("CustomAttributeData").alias("AttributeKey", "AttributeValue"),
+    ).where(F.col("AttributeValue").isNotNull())
+    counts = entries.groupBy("AttributeKey", "month", "AttributeValue").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("AttributeKey", "month").agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, ["AttributeKey", "month"]).select(
+        "AttributeKey", "month", "AttributeValue", "rows", (F.col("rows") / F.col("_total")).alias("share")
+    )
+
+
+ATTRIBUTE_VALUE_DRIFT_SQL = (
+    "WITH e AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, unnest(map_keys(CustomAttributeData)) AS k, "
+    "unnest(map_values(CustomAttributeData)) AS v FROM issue_records WHERE Id IS NOT NULL), "
+    "c AS (SELECT k, month, v, count(*) AS rows FROM e WHERE v IS NOT NULL GROUP BY k, month, v) "
+    "SELECT k AS AttributeKey, month, v AS AttributeValue, rows, rows / sum(rows) OVER (PARTITION BY k, month) AS share FROM c"
+)

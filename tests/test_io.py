@@ -75,3 +75,11 @@ def test_preview_and_row_count(spark):
     df = spark.createDataFrame([(i,) for i in range(50)], "v int")
     assert [r["v"] for r in io.table_preview(df, 3, ["v"]).collect()] == [0, 1, 2]
     assert io.load_row_count(df, "t").first()["row_count"] == 50
+
+
+def test_raw_landing_rerun_adds_nothing(spark, sf001, scratch):
+    from issuemart.plans import files as FI
+
+    first = FI.land_raw_issue_files(spark, sf001, raw_dir=scratch + "/raw").count()
+    again = FI.land_raw_issue_files(spark, sf001, raw_dir=scratch + "/raw").count()
+    assert first == again > 0

@@ -89,6 +89,7 @@ CASES.update({
     "title_near_duplicates": (A.title_near_duplicates, A.TITLE_NEAR_DUPLICATES_SQL),
     "department_velocity_kpis": (A.department_velocity_kpis, A.DEPARTMENT_VELOCITY_KPIS_SQL),
     "issue_reopen_cycle_times": (A.issue_reopen_cycle_times, A.ISSUE_REOPEN_CYCLE_TIMES_SQL),
+    "attribute_value_drift": (QC.attribute_value_drift, QC.ATTRIBUTE_VALUE_DRIFT_SQL),
 })
 
 
