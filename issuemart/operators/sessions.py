@@ -5,7 +5,8 @@ an automation account that acts in a third of all events would then sort a third
 data alone. Here each key's timeline is cut into fixed time chunks, sessions are found
 inside every (key, chunk) independently, and only chunk edges are stitched afterwards
 from a summary with one row per (key, chunk), whose size follows the time span rather
-than the number of events.
+than the number of events. The windowed rows are written once to the reliable
+checkpoint folder, since both the rows and the summary read them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuemart.session import checkpoint_dir
+
 
 def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
                     chunk: str = "hour", session_col: str = "session_no") -> DataFrame:
@@ -29,6 +32,8 @@ def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
             (F.unix_micros(F.col(ts)) - F.unix_micros(F.lag(ts).over(in_chunk))) > gap_us, F.lit(True)
         ).cast("int"),
     ).withColumn("_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    checkpoint_dir(events.sparkSession)
+    local = local.checkpoint(eager=True)
     summary = local.groupBy(key, "_chunk").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_local").alias("_count")
     )
