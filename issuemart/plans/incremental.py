@@ -258,6 +258,22 @@ INCREMENTAL_ISSUE_MERGE_SQL = (
 
 # ---------------------------------------------------------------- audit events after the mark
 
+def loaded_before(raw: DataFrame, delta: DataFrame, mark) -> DataFrame:
+    """Event ids of the delta that already had a delivery at or before the mark.
+
+    Only history rows whose event_seq can occur in the delta are read (a range filter
+    that skips Parquet row groups below the delta's least id), and they are matched
+    against the delta's distinct ids, the small side, so the history is probed rather
+    than shuffled.
+    """
+    low = delta.agg(F.min("event_seq")).first()[0]
+    history = raw.where(F.col("received_at") <= F.lit(mark))
+    if low is not None:
+        history = history.where(F.col("event_seq") >= F.lit(low))
+    keys = delta.select("event_seq").distinct()
+    return history.select("event_seq").join(keys, "event_seq", "left_semi").distinct()
+
+
 AUDIT_COLUMNS = ["event_seq", "IssueId", "event", "event_time", "actor_id", "actor_name", "carrier", "received_at"]
 
 
@@ -274,10 +290,8 @@ def audit_log_incremental_load(spark: SparkSession, tables_dir: str, out_dir: st
     marks = _read_marks(spark, tables_dir)
     mark = stored_mark(marks, U.AUDIT)
     raw = read_table(spark, tables_dir, U.AUDIT, raw=True)
-    fresh = after_mark(raw, "received_at", mark)
-    if mark is not None:
-        loaded_before = raw.where(F.col("received_at") <= F.lit(mark)).select("event_seq")
-        fresh = fresh.join(loaded_before, "event_seq", "left_anti")
+    delta = after_mark(raw, "received_at", mark)
+    fresh = delta if mark is None else delta.join(loaded_before(raw, delta, mark), "event_seq", "left_anti")
     events = U.first_deliveries(fresh.withColumn("received_at", F.col("received_at").cast("timestamp"))).select(
         "event_seq", "IssueId", "event", "event_time", F.col("actor").alias("actor_id"), "actor_name",
         "carrier", "received_at",
