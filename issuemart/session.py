@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint area for job-owned intermediate tables."""
     base = checkpoint_dir(spark)
-    import uuid
-
     return os.path.join(base, "issuemart-" + name + "-" + uuid.uuid4().hex)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (also the range count of dense keys)."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
