@@ -191,11 +191,15 @@ def breach_rows(features: DataFrame) -> DataFrame:
     )
 
 
+def breach_pipeline() -> Pipeline:
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    return Pipeline(stages=_tabular_stages() + [lr])
+
+
 def critical_breach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each open issue not yet critical passes 30 days without closing."""
     features = staged_features(spark, tables_dir)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=_tabular_stages() + [lr]).fit(breach_rows(features))
+    model = breach_pipeline().fit(breach_rows(features))
     candidates = features.where(
         F.col("IsOpen") & F.col("IdentifiedDate").isNotNull() & (F.col("AgeBucket") != C.BUCKET_CRITICAL)
     )

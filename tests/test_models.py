@@ -107,3 +107,25 @@ def test_forecast_jobs_run_on_tables(spark, sf001):
     assert all(0.0 <= r["breach_probability"] <= 1.0 for r in breach)
     assert len(MO.backlog_forecast(spark, sf001).collect()) == MO.FORECAST_DAYS
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_breach_model_ranks_held_out_rows(spark):
+    # Made-up issues: escalated ones with few early comments are the ones that breach.
+    import random
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rng = random.Random(8)
+    rows = []
+    for i in range(800):
+        escalated = rng.random() < 0.5
+        comments = rng.randint(0, 6)
+        breach = 1.0 if (escalated and comments < 3) or rng.random() < 0.1 else 0.0
+        rows.append((f"b{i:04d}", rng.choice(["issue", "incident"]), "true", "false", "P2", "1",
+                     "true" if escalated else "none", *[float(rng.randint(0, 3)) for _ in range(5)],
+                     float(rng.randint(0, 9)), float(comments), float(rng.randint(0, 20)), breach))
+    cols = ["NaturalKey"] + MO.CATEGORICAL + MO.NUMERIC + ["label"]
+    df = spark.createDataFrame(rows, cols)
+    train, test = _split(df)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(MO.breach_pipeline().fit(train).transform(test))
+    assert auc > 0.8
