@@ -29,7 +29,6 @@ LANDED_FILE = T.StructType(
     ]
 )
 DOCUMENTS = "_documents"
-ISSUES = "_issues"
 QUARANTINE = "quarantine"
 BATCH = "batch_id"
 TABLES = list(I.SOURCE_TABLE_BUILDERS) + [QUARANTINE]
@@ -55,23 +54,22 @@ def _new_documents(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id
 def unpack_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
     """Unpack one micro-batch of landings into ``batch_id`` partitions of every table.
 
-    The batch's documents are parsed once into a staged issue table, which the eight
-    source tables are then built from.
+    The batch's new documents and their parsed issues are persisted for the duration of
+    the batch (their lineage is only this batch's landed files), so each document is
+    parsed once for all eight source tables.
     """
-    docs_path = overwrite_partitions(
-        _new_documents(spark, batch, out_dir, batch_id).withColumn(BATCH, F.lit(batch_id).cast("long")),
-        out_dir + "/" + DOCUMENTS,
-        [BATCH],
-    )
-    docs = spark.read.parquet(docs_path).where(F.col(BATCH) == batch_id)
     tag = F.lit(batch_id).cast("long").alias(BATCH)
-    parsed = D.typed_issues(D.issue_elements(docs.where("valid"), ["file_name"])).select("*", tag)
-    issues_path = overwrite_partitions(parsed, out_dir + "/" + ISSUES, [BATCH])
-    issues = spark.read.parquet(issues_path).where(F.col(BATCH) == batch_id).drop(BATCH)
-    for name, build in I.SOURCE_TABLE_BUILDERS.items():
-        overwrite_partitions(build(issues).select("*", tag), out_dir + "/" + name, [BATCH])
-    quarantined = docs.where(~F.col("valid")).select("file_name", "payload", "first_landed_at", tag)
-    overwrite_partitions(quarantined, out_dir + "/" + QUARANTINE, [BATCH])
+    docs = _new_documents(spark, batch, out_dir, batch_id).select("*", tag).persist()
+    issues = D.typed_issues(D.issue_elements(docs.where("valid"), ["file_name"])).persist()
+    try:
+        overwrite_partitions(docs, out_dir + "/" + DOCUMENTS, [BATCH])
+        for name, build in I.SOURCE_TABLE_BUILDERS.items():
+            overwrite_partitions(build(issues).select("*", tag), out_dir + "/" + name, [BATCH])
+        quarantined = docs.where(~F.col("valid")).select("file_name", "payload", "first_landed_at", BATCH)
+        overwrite_partitions(quarantined, out_dir + "/" + QUARANTINE, [BATCH])
+    finally:
+        issues.unpersist()
+        docs.unpersist()
 
 
 def stream_file_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
