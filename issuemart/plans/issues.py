@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemart.functions import columns as C
+from issuemart.functions.columns import drop_null_rows
 from issuemart.functions.timestamps import normalize_timestamp
-from issuemart.operators.modeling import left_join_nullable_key, latest_per_key, survivorship, with_dense_key
+from issuemart.operators.modeling import (
+    latest_per_key,
+    left_join_nullable_key,
+    resolve_link_keys,
+    survivorship,
+    tagged_union,
+    with_dense_key,
+)
 from issuemart.operators.nested import flatten_child_array, unpivot_bag
 from issuemart.plans import sqlparts as Q
 from issuemart.session import checkpoint_dir, pin_utc
@@ -379,18 +387,17 @@ DIM_PERSON_SQL = Q.FACT_CTES + " SELECT PersonKey, SourceUserId, Name, Email, Kn
 # ---------------------------------------------------------------- bridges
 
 def bridge_issue_people_from(issues: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct issue-to-person links for owners and contributors (natural issue id)."""
-    def links(array, role):
-        return flatten_child_array(issues, "Id", array, {"SourceUserId": "user.Id"}, key_alias="IssueKey") \
-            .withColumn("RoleType", F.lit(role))
-
-    distinct_links = (
-        links("owners", ROLE_OWNER)
-        .unionByName(links("contributors", ROLE_CONTRIBUTOR))
-        .where(F.col("SourceUserId").isNotNull())
-        .distinct()
-    )
-    return distinct_links.join(people.select("SourceUserId", "PersonKey"), "SourceUserId", "inner").select(
+    """Distinct issue-to-person links for owners and contributors (natural issue id).
+
+    Links with a null user id are dropped, repeats collapse, and a person in both roles
+    keeps one link per role; user ids become person keys by an inner join.
+    """
+    def links(array):
+        return flatten_child_array(issues, "Id", array, {"SourceUserId": "user.Id"}, key_alias="IssueKey")
+
+    tagged = tagged_union({ROLE_OWNER: links("owners"), ROLE_CONTRIBUTOR: links("contributors")}, "RoleType")
+    distinct_links = drop_null_rows(tagged, "SourceUserId").distinct()
+    return resolve_link_keys(distinct_links, people, "SourceUserId", "PersonKey").select(
         "IssueKey", "PersonKey", "RoleType"
     )
 
