@@ -1,10 +1,12 @@
-"""The audit feed as a stream: first deliveries and per-issue running state.
+"""The audit feed as a stream: first deliveries, per-issue running state and a
+watermarked hourly volume.
 
-Both jobs keep their state in Structured Streaming's checkpointed state store, so a
+The jobs keep their state in Structured Streaming's checkpointed state store, so a
 query stopped at any point resumes from its checkpoint without repeating or losing
 events. Updated rows of each micro-batch go to partition ``batch_id=N`` of an output
 table (dynamic overwrite, so a replayed batch rewrites only its own partition); the
-final value of a key is its row from the greatest batch id.
+final value of a key is its row from the greatest batch id. The first two keep exact
+state for every key; the hourly volume bounds its state with a watermark instead.
 """
 
 from __future__ import annotations
@@ -109,3 +111,29 @@ def stream_latest_issue_state(spark: SparkSession, landing_dir: str, out_dir: st
     """Each issue's latest known event from the audit stream, kept as running state."""
     _run(spark, latest_state_stream(audit_stream(spark, landing_dir, max_files)), out_dir, checkpoint)
     return latest_per_key(spark.read.parquet(out_dir), "IssueId", BATCH).drop(BATCH)
+
+
+def hourly_volume_stream(events: DataFrame, lateness: str) -> DataFrame:
+    """Hourly event counts per event name with bounded state.
+
+    The watermark trails the greatest event time seen by ``lateness``: an event older
+    than that is dropped, copies of an event_seq within it count once, and window
+    state behind it is discarded, so state follows the lateness bound rather than the
+    history.
+    """
+    timed = events.withColumn("event_time", normalize_timestamp("timestamp")).where(
+        F.col("event_seq").isNotNull() & F.col("event_time").isNotNull()
+    )
+    deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_seq"])
+    return deduped.groupBy(F.window("event_time", "1 hour"), "event").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("window.start").alias("window_start"), "event", "n"
+    )
+
+
+def stream_hourly_volume(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                         max_files: int = 100, lateness: str = "2 hours") -> DataFrame:
+    """Hourly event volume of the audit stream with a watermark; returns the final counts."""
+    _run(spark, hourly_volume_stream(audit_stream(spark, landing_dir, max_files), lateness), out_dir, checkpoint)
+    final = latest_per_key(spark.read.parquet(out_dir).withColumn(
+        "_k", F.struct("window_start", "event")), "_k", BATCH)
+    return final.select("window_start", "event", "n")

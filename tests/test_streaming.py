@@ -145,3 +145,29 @@ def test_audit_streams_survive_restart(spark, scratch):
     assert sum(r["events"] for r in by_issue.values()) == 40
     assert by_issue["I0"]["last_event_time"] == dt.datetime(2025, 3, 1, 9) + dt.timedelta(minutes=7 * 39)
     assert all(r["closed_seen"] for r in by_issue.values())
+
+
+def test_watermarked_volume_drops_only_late_rows(spark, scratch):
+    # Made-up audit rows in four landed files. Spark judges late rows by the watermark of
+    # the batch before, so the far-behind event comes in the last file, after a copy of a
+    # counted event and an on-time event.
+    base = dt.datetime(2025, 3, 1, 10)
+
+    def row(seq, minutes, received_minutes):
+        t = base + dt.timedelta(minutes=minutes)
+        return (seq, "I1", "commented", t.isoformat() + "Z", {"Id": "a1", "FriendlyName": None}, "web",
+                base + dt.timedelta(minutes=received_minutes))
+
+    waves = [[row(1, 0, 1), row(2, 20, 21)], [row(3, 150, 151)], [row(5, 70, 153), row(1, 0, 154)],
+             [row(4, -50, 160)]]
+    landing = os.path.join(scratch, "volume")
+    os.makedirs(landing, exist_ok=True)
+    for i, rows in enumerate(waves):
+        part = os.path.join(scratch, f"wave{i}")
+        spark.createDataFrame(rows, SA.AUDIT_EVENT).coalesce(1).write.parquet(part)
+        name = next(n for n in os.listdir(part) if n.startswith("part-"))
+        os.utime(os.path.join(part, name), (1_700_000_000 + i, 1_700_000_000 + i))
+        os.replace(os.path.join(part, name), os.path.join(landing, f"{i}-{name}"))
+    out = SA.stream_hourly_volume(spark, landing, scratch + "/vol", scratch + "/ckv", max_files=1)
+    got = {(r["window_start"], r["n"]) for r in out.collect()}
+    assert got == {(base, 2), (base + dt.timedelta(hours=1), 1), (base + dt.timedelta(hours=2), 1)}
