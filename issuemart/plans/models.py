@@ -130,7 +130,8 @@ def type_classifier_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
-    label = StringIndexer(inputCol="type_label", outputCol="label", stringOrderType="alphabetAsc")
+    label = StringIndexer(inputCol="type_label", outputCol="label", stringOrderType="alphabetAsc",
+                          handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["tfidf", "priority_oh", "band_oh", "escalated_oh"], outputCol="features")
     cats = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in ["priority", "band", "escalated"]]
     encoder = OneHotEncoder(inputCols=[c + "_ix" for c in ["priority", "band", "escalated"]],
@@ -160,7 +161,7 @@ def issue_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = type_examples(staged_features(spark, tables_dir))
     model = type_classifier_pipeline().fit(examples.where(F.col("type_label").isNotNull()))
     labels = model.stages[3].labels
-    scored = model.transform(examples.withColumn("type_label", F.coalesce("type_label", F.lit(labels[0]))))
+    scored = model.transform(examples)
     names = F.array(*[F.lit(x) for x in labels])
     predicted = F.get(names, F.col("prediction").cast("int"))
     return scored.select(
