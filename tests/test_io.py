@@ -83,3 +83,12 @@ def test_raw_landing_rerun_adds_nothing(spark, sf001, scratch):
     first = FI.land_raw_issue_files(spark, sf001, raw_dir=scratch + "/raw").count()
     again = FI.land_raw_issue_files(spark, sf001, raw_dir=scratch + "/raw").count()
     assert first == again > 0
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from issuemart.__main__ import jobs, main
+
+    assert {"fct_issues", "build_issue_marts", "stream_file_ingest"} & set(jobs()) == {"fct_issues", "build_issue_marts"}
+    assert main(["age_bucket_summary", sf001, scratch + "/out"]) == 0
+    assert spark.read.parquet(scratch + "/out").count() > 0
+    assert main(["no_such_job", sf001, scratch + "/x"]) == 2
