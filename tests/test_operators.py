@@ -116,3 +116,12 @@ def test_neighbours_match_sorted_scan(spark):
             nxt = seq[i + 1][1] if i + 1 < len(seq) else None
             prev = seq[i - 1][2] if i > 0 else None
             assert got[(key, at)] == (nxt, prev, i == 0)
+
+
+def test_components_converge_on_a_long_chain(spark):
+    nodes = [f"c{i:04d}" for i in range(300)]
+    edges = [(nodes[i], f"m{i}") for i in range(299)] + [(nodes[i + 1], f"m{i}") for i in range(299)]
+    node_df = spark.createDataFrame([(n,) for n in reversed(nodes)], "node string")
+    edge_df = spark.createDataFrame(edges, "node string, via string")
+    got = {r["component"] for r in min_label_components(node_df, edge_df, "node", "via").collect()}
+    assert got == {"c0000"}
