@@ -575,3 +575,57 @@ ISSUE_REOPEN_CYCLE_TIMES_SQL = _TIMELINE + (
     "SELECT IssueId, count(*) AS reopens, avg(h) AS mean_hours_to_reopen, max(h) AS max_hours_to_reopen "
     "FROM g WHERE h IS NOT NULL GROUP BY IssueId"
 )
+
+
+def department_backlog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily opened, closed and outstanding issues per department name.
+
+    The backlog rules of ``backlog_trend`` applied per name (each issue once per name,
+    null names their own group), over each name's own gap-free calendar. Deltas are
+    aggregated per (name, day) first, so the running sum per name reads one row per
+    day, whatever the number of issues.
+    """
+    cur = I.load_current(spark, tables_dir, I.FACT_COLUMNS + ["departments"])
+    fact = I.issue_facts(cur, keep=["departments"]).where(F.col("IdentifiedDate").isNotNull())
+    named = fact.select("IdentifiedDate", "ResolutionDate", "CurrentStatus",
+                        F.explode(department_names("departments")).alias("DepartmentName"))
+    closing = F.when(F.col("CurrentStatus") == C.CLOSED, F.greatest("IdentifiedDate", "ResolutionDate"))
+    moves = named.select(
+        "DepartmentName",
+        F.explode(F.array(
+            F.struct(F.col("IdentifiedDate").alias("Date"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+            F.struct(closing.alias("Date"), F.lit(0).alias("o"), F.lit(1).alias("c")),
+        )).alias("m"),
+    ).where(F.col("m.Date").isNotNull())
+    daily = moves.groupBy("DepartmentName", F.col("m.Date").alias("Date")).agg(
+        F.sum("m.o").cast("long").alias("opened"), F.sum("m.c").cast("long").alias("closed")
+    )
+    spans = daily.groupBy("DepartmentName").agg(
+        F.min(F.when(F.col("opened") > 0, F.col("Date"))).alias("lo"), F.max("Date").alias("hi")
+    )
+    calendar = spans.select("DepartmentName", F.explode(F.sequence("lo", "hi")).alias("Date"))
+    upto = Window.partitionBy("DepartmentName").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = calendar["DepartmentName"].eqNullSafe(daily["DepartmentName"]) & (calendar["Date"] == daily["Date"])
+    return (
+        calendar.join(daily, same_day, "left")
+        .select(calendar["DepartmentName"], calendar["Date"], "opened", "closed")
+        .fillna(0, subset=["opened", "closed"])
+        .withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(upto).cast("long"))
+        .select("DepartmentName", "Date", "opened", "closed", "backlog")
+    )
+
+
+DEPARTMENT_BACKLOG_TREND_SQL = FACT + (
+    ", names AS (SELECT DISTINCT Id AS IssueKey, d.type.Name AS DepartmentName FROM (SELECT Id, unnest(departments) AS d FROM cur)), "
+    "k AS (SELECT n.DepartmentName, f.IdentifiedDate AS od, CASE WHEN f.CurrentStatus = 'closed' "
+    "THEN greatest(f.IdentifiedDate, coalesce(f.ResolutionDate, f.IdentifiedDate)) END AS cd "
+    "FROM fact f JOIN names n ON n.IssueKey = f.NaturalKey WHERE f.IdentifiedDate IS NOT NULL), "
+    "s AS (SELECT DepartmentName, min(od) AS lo, greatest(max(od), coalesce(max(cd), max(od))) AS hi FROM k GROUP BY DepartmentName), "
+    "cal AS (SELECT DepartmentName, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS Date FROM s), "
+    "o AS (SELECT DepartmentName, od AS Date, count(*) AS n FROM k GROUP BY 1, 2), "
+    "c AS (SELECT DepartmentName, cd AS Date, count(*) AS n FROM k WHERE cd IS NOT NULL GROUP BY 1, 2) "
+    "SELECT cal.DepartmentName, cal.Date, CAST(coalesce(o.n, 0) AS BIGINT) AS opened, CAST(coalesce(c.n, 0) AS BIGINT) AS closed, "
+    "CAST(sum(coalesce(o.n, 0) - coalesce(c.n, 0)) OVER (PARTITION BY cal.DepartmentName ORDER BY cal.Date) AS BIGINT) AS backlog "
+    "FROM cal LEFT JOIN o ON o.DepartmentName IS NOT DISTINCT FROM cal.DepartmentName AND o.Date = cal.Date "
+    "LEFT JOIN c ON c.DepartmentName IS NOT DISTINCT FROM cal.DepartmentName AND c.Date = cal.Date"
+)

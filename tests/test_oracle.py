@@ -90,6 +90,7 @@ CASES.update({
     "department_velocity_kpis": (A.department_velocity_kpis, A.DEPARTMENT_VELOCITY_KPIS_SQL),
     "issue_reopen_cycle_times": (A.issue_reopen_cycle_times, A.ISSUE_REOPEN_CYCLE_TIMES_SQL),
     "attribute_value_drift": (QC.attribute_value_drift, QC.ATTRIBUTE_VALUE_DRIFT_SQL),
+    "department_backlog_trend": (A.department_backlog_trend, A.DEPARTMENT_BACKLOG_TREND_SQL),
 })
 
 
