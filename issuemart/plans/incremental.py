@@ -371,3 +371,40 @@ ISSUE_VERSION_HISTORY_SQL = (
     "SourceStatus, CASE WHEN row_number() OVER w = 1 THEN true ELSE SourceStatus IS DISTINCT FROM lag(SourceStatus) OVER w END "
     "AS status_changed FROM v WINDOW w AS (PARTITION BY Id ORDER BY received_at)"
 )
+
+
+def issue_ownership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue: deliveries, how often its owner set changed from the previous delivery,
+    and how many owner ids were added and removed in total.
+
+    Owner sets are the distinct non-null owner ids of each delivery; consecutive
+    deliveries are paired with the chunked neighbour operator, so an issue delivered
+    very often does not serialise a task.
+    """
+    pin_utc(spark)
+    records = read_table(spark, tables_dir, I.RECORDS).where(F.col("Id").isNotNull())
+    ids = F.filter(F.transform("owners", lambda o: o["user"]["Id"]), lambda x: x.isNotNull())
+    owner_set = F.array_sort(F.array_distinct(F.coalesce(ids, F.array().cast("array<string>"))))
+    versions = records.groupBy("Id", "received_at").agg(F.max(owner_set).alias("owner_ids"))
+    paired = with_neighbours(versions, "Id", "received_at", ["owner_ids"])
+    added = F.when(~F.col("is_first"), F.size(F.array_except("owner_ids", "prev_owner_ids"))).otherwise(0)
+    removed = F.when(~F.col("is_first"), F.size(F.array_except("prev_owner_ids", "owner_ids"))).otherwise(0)
+    steps = paired.select("Id", "is_first", added.alias("added"), removed.alias("removed"))
+    return steps.groupBy("Id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if((F.col("added") > 0) | (F.col("removed") > 0)).alias("ownership_changes"),
+        F.sum("added").cast("long").alias("owners_added"),
+        F.sum("removed").cast("long").alias("owners_removed"),
+    )
+
+
+ISSUE_OWNERSHIP_CHANGES_SQL = (
+    "WITH v AS (SELECT Id, received_at, max(list_sort(list_distinct(coalesce(list_filter(list_transform(owners, "
+    "lambda o: o.user.Id), lambda x: x IS NOT NULL), [])))) AS s FROM issue_records WHERE Id IS NOT NULL GROUP BY Id, received_at), "
+    "p AS (SELECT Id, s, lag(s) OVER (PARTITION BY Id ORDER BY received_at) AS prev, "
+    "row_number() OVER (PARTITION BY Id ORDER BY received_at) AS rn FROM v), "
+    "d AS (SELECT Id, CASE WHEN rn = 1 THEN 0 ELSE len(list_filter(s, lambda x: NOT list_contains(prev, x))) END AS a, "
+    "CASE WHEN rn = 1 THEN 0 ELSE len(list_filter(prev, lambda x: NOT list_contains(s, x))) END AS r FROM p) "
+    "SELECT Id, count(*) AS deliveries, count(*) FILTER (WHERE a > 0 OR r > 0) AS ownership_changes, "
+    "CAST(sum(a) AS BIGINT) AS owners_added, CAST(sum(r) AS BIGINT) AS owners_removed FROM d GROUP BY Id"
+)

@@ -91,6 +91,7 @@ CASES.update({
     "issue_reopen_cycle_times": (A.issue_reopen_cycle_times, A.ISSUE_REOPEN_CYCLE_TIMES_SQL),
     "attribute_value_drift": (QC.attribute_value_drift, QC.ATTRIBUTE_VALUE_DRIFT_SQL),
     "department_backlog_trend": (A.department_backlog_trend, A.DEPARTMENT_BACKLOG_TREND_SQL),
+    "issue_ownership_changes": (INC.issue_ownership_changes, INC.ISSUE_OWNERSHIP_CHANGES_SQL),
 })
 
 
