@@ -58,23 +58,21 @@ def with_dense_key(df: DataFrame, order_col: str, key_col: str, partitions: int
     """Add ``key_col`` = 1..N in ascending (binary) order of the unique, non-null ``order_col``.
 
     Same result as ``row_number().over(Window.orderBy(order_col))`` but without pulling
-    every row into one partition. The input is first written to the session's reliable
-    checkpoint folder, so its (possibly expensive) plan runs once and every later step
-    sees identical rows. The materialised rows are then range-partitioned and sorted;
-    each row's position inside its partition comes from its row id, and a running sum
-    of the per-partition counts (one row per partition, so bounded by the partition
-    count and broadcast) gives the offsets. Counts and numbering read the same range
-    shuffle. The keys never depend on how the input was partitioned.
+    every row into one partition. Rows are range-partitioned and sorted, and written with
+    their partition and position to the session's reliable checkpoint folder, once. The
+    per-partition counts (bounded by the partition count, so broadcast) and the keys both
+    come from that copy: a second range shuffle could draw other boundaries. The keys
+    never depend on how the input was partitioned.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
-    base = df.checkpoint(eager=True)
     ranged = (
-        base.repartitionByRange(n, F.col(order_col))
+        df.repartitionByRange(n, F.col(order_col))
         .sortWithinPartitions(order_col)
         .withColumn("_kpart", F.spark_partition_id())
         .withColumn("_kpos", F.monotonically_increasing_id() - F.shiftleft(F.col("_kpart").cast("long"), 33))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_kpart").agg(F.count(F.lit(1)).alias("_kcount"))
     before = Window.orderBy("_kpart").rowsBetween(Window.unboundedPreceding, -1)
