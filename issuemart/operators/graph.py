@@ -21,20 +21,19 @@ from issuemart.session import checkpoint_dir
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, via: str,
-                         label: str = "component", max_rounds: int = 200) -> DataFrame:
+                         label: str = "component") -> DataFrame:
     """Label each row of ``nodes`` (column ``node``) with the least ``node`` of its component.
 
     ``edges`` holds (``node``, ``via``) links; nodes without links keep their own id.
     After each propagation round every node also takes the label of its label (pointer
     jumping), so long chains converge in a number of rounds that grows with the log of
-    their length. Reaching ``max_rounds`` without convergence raises instead of
-    returning partial components.
+    their length. The loop ends when a round changes nothing.
     """
     checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
     links = links.checkpoint(eager=True)
     labels = nodes.select(node).distinct().withColumn(label, F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via_labels = links.join(labels, node).groupBy(via).agg(F.min(label).alias("_via_label"))
         offered = links.join(via_labels, via).groupBy(node).agg(F.min("_via_label").alias("_offer"))
         propagated = labels.join(offered, node, "left").select(
@@ -52,4 +51,3 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
