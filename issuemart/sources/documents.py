@@ -25,18 +25,22 @@ STRICT_JSON = {
 
 _SKIM = T.ArrayType(T.StructType([T.StructField("_unused", T.StringType())]))
 _ENVELOPE = T.StructType([T.StructField("issues", T.ArrayType(ISSUE_TEXT_LEAVES))])
+_ELEMENT_TEXTS = T.StructType([T.StructField("issues", T.ArrayType(T.StringType()))])
 _ISSUE_IDS = T.StructType([T.StructField("issues", T.ArrayType(T.StructType([T.StructField("Id", T.StringType())])))])
 
 
 def is_single_json_object(payload) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
-    The text is wrapped in brackets and skimmed as an array of objects: trailing text
-    or a second value breaks the array, a non-object element fails the conversion.
+    The text is wrapped in brackets and skimmed as an array of objects: a second value
+    makes the array longer, a non-object element fails the conversion. The parser ignores
+    what follows the array, so the text is skimmed again with another object behind it: a
+    text that closes the array itself hides that object.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    skim = F.from_json(F.concat(F.lit("["), p, F.lit("]")), _SKIM, STRICT_JSON)
-    return F.coalesce((F.size(skim) == 1) & F.get(skim, 0).isNotNull(), F.lit(False))
+    alone, followed = (F.from_json(F.concat(F.lit("["), p, F.lit(end)), _SKIM, STRICT_JSON) for end in ("]", ",{}]"))
+    return F.coalesce(
+        (F.size(alone) == 1) & F.get(alone, 0).isNotNull() & (F.size(followed) == 2), F.lit(False))
 
 
 def distinct_documents(files: DataFrame) -> DataFrame:
@@ -57,19 +61,28 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("valid", is_single_json_object("payload"))
 
 
+def _issues(schema: T.StructType) -> Column:
+    """The ``issues`` array of a document. One element that is no object would make the whole
+    array null; the elements of such a document are then parsed one by one, and that one
+    becomes an issue of nulls."""
+    issue = schema["issues"].dataType.elementType
+    texts = F.from_json("payload", _ELEMENT_TEXTS, STRICT_JSON)["issues"]
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in issue.fields])
+    one_by_one = F.transform(texts, lambda text: F.coalesce(F.from_json(text, issue, STRICT_JSON), empty))
+    return F.coalesce(F.from_json("payload", schema, STRICT_JSON)["issues"], one_by_one)
+
+
 def issue_elements(valid_docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of a valid document's ``issues`` array, with its 0-based position.
 
     An absent, null, empty or non-array ``issues`` member yields no rows.
     """
-    env = F.from_json("payload", _ENVELOPE, STRICT_JSON)
-    return valid_docs.select(*keep, F.posexplode(env["issues"]).alias("position", "issue"))
+    return valid_docs.select(*keep, F.posexplode(_issues(_ENVELOPE)).alias("position", "issue"))
 
 
 def issue_ids(valid_docs: DataFrame, keep: list[str]) -> DataFrame:
     """Like ``issue_elements`` but parses only each element's Id."""
-    env = F.from_json("payload", _ISSUE_IDS, STRICT_JSON)
-    return valid_docs.select(*keep, F.posexplode(env["issues"]).alias("position", "issue")).select(
+    return valid_docs.select(*keep, F.posexplode(_issues(_ISSUE_IDS)).alias("position", "issue")).select(
         *keep, F.col("position").cast("int").alias("position"), F.col("issue.Id").alias("Id")
     )
 
