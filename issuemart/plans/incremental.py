@@ -8,9 +8,7 @@ overwriting the table they were read from.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemart.functions.timestamps import normalize_timestamp
@@ -31,29 +29,37 @@ CURRENT = "issue_current"
 
 # ---------------------------------------------------------------- marks
 
-def stored_mark(marks: DataFrame, source: str) -> dt.datetime | None:
+def stored_mark(marks: DataFrame, source: str) -> str | None:
     """The stored mark of one source (a single scalar from the one-row-per-source table).
 
     Taking it to the driver as a literal lets the delta filter reach the Parquet scan,
-    where row groups entirely at or before the mark are skipped.
+    where row groups entirely at or before the mark are skipped. It travels as text in the
+    session's time zone: a Python datetime would pass through the host's.
     """
-    row = marks.where(F.col("source") == source).select("mark_at").first()
+    row = marks.where(F.col("source") == source).select(F.col("mark_at").cast("string")).first()
     return None if row is None else row[0]
 
 
-def after_mark(df: DataFrame, column: str, mark: dt.datetime | None) -> DataFrame:
-    return df if mark is None else df.where(F.col(column) > F.lit(mark))
+def _at(df: DataFrame, column: str, mark: str) -> Column:
+    """The mark as a literal of the column's own type."""
+    return F.lit(mark).cast(df.schema[column].dataType)
+
+
+def after_mark(df: DataFrame, column: str, mark: str | None) -> DataFrame:
+    return df if mark is None else df.where(F.col(column) > _at(df, column, mark))
 
 
 def advanced_marks(marks: DataFrame, source: str, new_mark, run_id: int) -> DataFrame:
-    """The marks table with one source's mark moved forward (others unchanged).
+    """The marks table with one source's mark moved forward, or set first (others unchanged).
 
-    ``new_mark`` is a one-row DataFrame with column ``mark_at`` (null keeps the old mark).
+    ``new_mark`` is a one-row DataFrame with column ``mark_at`` (null keeps the old mark; a
+    source without either gets no row).
     """
-    old = marks.where(F.col("source") == source)
-    moved = old.crossJoin(F.broadcast(new_mark.select(F.col("mark_at").alias("_new")))).select(
-        "source",
-        F.greatest("mark_at", "_new").alias("mark_at"),
+    old = marks.where(F.col("source") == source).select("mark_at")
+    moved = old.unionByName(new_mark.select(F.col("mark_at").cast(marks.schema["mark_at"].dataType)))
+    moved = moved.agg(F.max("mark_at").alias("mark_at")).where("mark_at is not null").select(
+        F.lit(source).alias("source"),
+        "mark_at",
         F.lit(run_id).cast("long").alias("run_id"),
         F.current_timestamp().cast(marks.schema["updated_at"].dataType).alias("updated_at"),
     )
@@ -267,7 +273,7 @@ def loaded_before(raw: DataFrame, delta: DataFrame, mark) -> DataFrame:
     than shuffled.
     """
     low = delta.agg(F.min("event_seq")).first()[0]
-    history = raw.where(F.col("received_at") <= F.lit(mark))
+    history = raw.where(F.col("received_at") <= _at(raw, "received_at", mark))
     if low is not None:
         history = history.where(F.col("event_seq") >= F.lit(low))
     keys = delta.select("event_seq").distinct()
@@ -281,9 +287,10 @@ def audit_log_incremental_load(spark: SparkSession, tables_dir: str, out_dir: st
     """Audit events first received after the stored mark, written by UTC event date.
 
     An event with any delivery at or before the mark was loaded before and is left out;
-    the rest are taken from their earliest delivery. The table is partitioned by event
-    date (null dates in their own partition) and written with dynamic partition
-    overwrite, so a rerun replaces only its own dates. The mark moves afterwards.
+    the rest are taken from their earliest delivery. The table is partitioned by load run
+    and event date (null dates in their own partition) and written with dynamic partition
+    overwrite: a rerun replaces only its own partitions, and late events leave those of
+    their date from earlier loads alone. The mark moves afterwards. Returns this run's events.
     """
     pin_utc(spark)
     out = out_dir or scratch_path(spark, "audit_load")
@@ -297,10 +304,12 @@ def audit_log_incremental_load(spark: SparkSession, tables_dir: str, out_dir: st
         "carrier", "received_at",
     )
     table = out + "/audit_events"
-    overwrite_partitions(events.withColumn("event_date", F.to_date("event_time")), table, ["event_date"])
+    run = _next_run(marks, U.AUDIT)
+    dated = events.withColumns({"load_run": F.lit(run), "event_date": F.to_date("event_time")})
+    overwrite_partitions(dated, table, ["load_run", "event_date"])
     next_mark = after_mark(raw, "received_at", mark).agg(F.max("received_at").alias("mark_at"))
-    store_marks(advanced_marks(marks, U.AUDIT, next_mark, _next_run(marks, U.AUDIT)), out + "/" + MARKS)
-    return spark.read.parquet(table).select(*AUDIT_COLUMNS)
+    store_marks(advanced_marks(marks, U.AUDIT, next_mark, run), out + "/" + MARKS)
+    return spark.read.schema(dated.schema).parquet(table).where(F.col("load_run") == run).select(*AUDIT_COLUMNS)
 
 
 AUDIT_LOG_INCREMENTAL_LOAD_SQL = (
@@ -330,7 +339,7 @@ def rerun_batch_partition(spark: SparkSession, tables_dir: str, out_dir: str | N
     batch = rerun or records.agg(F.max("source_file")).first()[0]
     if batch is not None:
         overwrite_partitions(records.where(F.col("source_file") == batch), table, ["source_file"])
-    written = spark.read.parquet(table)
+    written = spark.read.schema(records.schema).parquet(table)  # else batch names that look like numbers become numbers
     return written.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("received_at").cast("timestamp").alias("first_received_at"),
