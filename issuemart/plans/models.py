@@ -126,10 +126,11 @@ def resolution_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- issue type
 
 
-def type_classifier_pipeline() -> Pipeline:
+def type_classifier_pipeline(word_buckets: int = 1 << 18) -> Pipeline:
+    """Words are hashed into ``word_buckets`` columns; a larger vocabulary wants more of them."""
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=word_buckets)
+    idf = IDF(inputCol="tf", outputCol="tfidf")
     label = StringIndexer(inputCol="type_label", outputCol="label", stringOrderType="alphabetAsc",
                           handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["tfidf", "priority_oh", "band_oh", "escalated_oh"], outputCol="features")
