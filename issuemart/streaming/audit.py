@@ -89,12 +89,12 @@ def stream_audit_dedup(spark: SparkSession, landing_dir: str, out_dir: str, chec
     )
 
 
-def latest_state_stream(events: DataFrame) -> DataFrame:
+def latest_issue_state(events: DataFrame) -> DataFrame:
     """Per issue: latest event (ties by greatest event_seq), event count, closed seen.
 
-    Each event_seq is counted once (copies of an event carry the same content).
+    ``events`` holds one row per event_seq.
     """
-    timed = events.where(F.col("event_seq").isNotNull()).dropDuplicates(["event_seq"]).select(
+    timed = events.select(
         "event_seq", "IssueId", "event", normalize_timestamp("timestamp").alias("event_time")
     )
     kept = timed.where(F.col("IssueId").isNotNull() & F.col("event_time").isNotNull())
@@ -108,9 +108,12 @@ def latest_state_stream(events: DataFrame) -> DataFrame:
 
 def stream_latest_issue_state(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                               max_files: int = 100) -> DataFrame:
-    """Each issue's latest known event from the audit stream, kept as running state."""
-    _run(spark, latest_state_stream(audit_stream(spark, landing_dir, max_files)), out_dir, checkpoint)
-    return latest_per_key(spark.read.parquet(out_dir), "IssueId", BATCH).drop(BATCH)
+    """Each issue's latest known event from the audit stream.
+
+    The stream keeps every event's earliest delivery; issues are summed up from those.
+    """
+    _run(spark, first_delivery_stream(audit_stream(spark, landing_dir, max_files)), out_dir, checkpoint)
+    return latest_issue_state(latest_per_key(spark.read.parquet(out_dir), "event_seq", BATCH))
 
 
 def hourly_volume_stream(events: DataFrame, lateness: str) -> DataFrame:
