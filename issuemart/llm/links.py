@@ -26,11 +26,11 @@ def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for each node in ``links`` (a, b).
 
-    Every round points each node at its smallest neighbour and keeps only the links
-    between the nodes pointed at, so links at least halve with each round and the loop
-    ends when none is left. A node linked to very many others costs one pre-aggregated
-    minimum and a join that Spark can split. Rounds cut their lineage in the shared
-    checkpoint folder.
+    Every round points each node at its smallest neighbour, follows the pointers to their
+    ends and keeps only the links between those ends. So the nodes still linked at least
+    halve with each round, and following takes the logarithm of a chain's length. A node
+    linked to very many others costs one pre-aggregated minimum and a join that Spark can
+    split. Rounds cut their lineage in the shared checkpoint folder.
     """
     checkpoint_dir(links.sparkSession)
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct().checkpoint()
@@ -38,7 +38,7 @@ def connected(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
-        up = up.select("node", F.least("node", "up").alias("up")).checkpoint()
+        up = _ends(up.select("node", F.least("node", "up").alias("up")).checkpoint())
         if roots is None:
             roots = up.withColumnRenamed("up", "root")
         else:
@@ -50,3 +50,14 @@ def connected(links: DataFrame) -> DataFrame:
             .select(F.col("ua").alias("a"), F.col("ub").alias("b")).where("a <> b").distinct().checkpoint()
         )
     return roots if roots is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _ends(up: DataFrame) -> DataFrame:
+    """Replace each node's pointer ``up`` by the end of the chain of pointers."""
+    while True:
+        next_ = up.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        moved = up.join(next_, "up").select("node", F.col("next").alias("up"), (F.col("next") < F.col("up")).alias("moved"))
+        moved = moved.checkpoint()
+        up = moved.select("node", "up")
+        if moved.where("moved").isEmpty():
+            return up
