@@ -156,7 +156,7 @@ def host(url: str) -> Column:
 
 
 def judge(nodes: pd.DataFrame) -> pd.DataFrame:
-    """The topmost branches of one host's style tree that are not important enough.
+    """The topmost branches of one host's style tree in which no node is important enough.
 
     ``nodes`` holds path, texts (importance of its texts, or null) and layout (of its children).
     """
@@ -165,13 +165,15 @@ def judge(nodes: pd.DataFrame) -> pd.DataFrame:
     for path in known:
         children.setdefault(path.rpartition("/")[0], []).append(path)
     importance: dict[str, float] = {}
+    low: set[str] = set()
     for path in sorted(known, key=lambda p: -p.count("/")):
         below = [importance[c] for c in children.get(path, [])]
         held = below + ([known[path].texts] if pd.notna(known[path].texts) else [])
         keep = (1 - LAYOUT_WEIGHT) ** len(below)
         importance[path] = (1 - keep) * known[path].layout + keep * (np.mean(held) if held else 1.0)
-    low = {path for path in known if importance[path] < LEAST_IMPORTANCE}
-    top = [path for path in low if not any(path.startswith(f"{other}/") for other in low)]
+        if importance[path] < LEAST_IMPORTANCE and low.issuperset(children.get(path, [])):
+            low.add(path)
+    top = [path for path in low if path.rpartition("/")[0] not in low]
     return pd.DataFrame({"host": [nodes["host"].iloc[0]] * len(top), "branch": top}, dtype=object)
 
 
