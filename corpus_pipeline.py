@@ -28,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read like the ones labelled as bad."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(quality.quality_score(docs, model) >= LEAST_QUALITY)
 
 

@@ -74,7 +74,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being good text, learned from labels outside the held-out quarter."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels.where(~is_held_out()), "doc_id"))
+    model = quality.fit_quality(docs, labels.where(~is_held_out()))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 

@@ -86,24 +86,26 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> tuple[flo
     return tuple(map(float, weights))
 
 
-def fit_quality(examples: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
                 texts_per_label: int = 3000, pieces_per_text: int = 4) -> QualityModel:
     """Fit on about ``texts_per_label`` texts of each label (0 and 1), chosen by a hash of ``key``.
 
     Half of them give up to ``pieces_per_text`` evenly spread pieces each to the
     dictionaries, the other half the logistic curve. Rows with a null or empty text or
-    another label are ignored. Without examples of both labels every score is 0.5.
+    another label are ignored. Without examples of both labels every score is 0.5. Only the
+    chosen labels are broadcast, so no text is shuffled.
     """
-    rows = examples.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).cast("int").alias("y"))
-    rows = rows.where((F.length("t") > 0) & F.col("y").isin(0, 1))
-    counts = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
+    marks = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where(F.col("y").isin(0, 1))
+    counts = {r["y"]: r["count"] for r in marks.groupBy("y").count().collect()}
     if len(counts) < 2:
         return QualityModel(b"", b"")
 
     draw = F.pmod(F.xxhash64(F.lit("fit"), "k"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     share = F.when(F.col("y") == 1, min(1.0, texts_per_label / counts[1])).otherwise(
         min(1.0, texts_per_label / counts[0]))
-    chosen = rows.withColumn("draw", draw / share).where("draw < 1")
+    marks = marks.withColumn("draw", draw / share).where("draw < 1")
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where(F.length("t") > 0)
+    chosen = rows.join(F.broadcast(marks), "k")
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,9 +115,11 @@ def fit_quality(examples: DataFrame, text: str = "text", label: str = "quality",
             yield pd.DataFrame(found, columns=["y", "piece"])
 
     found = chosen.where("draw < 0.5").select("t", "y").mapInPandas(sample, "y int, piece binary").toPandas()
+    if found["y"].nunique() < 2:
+        return QualityModel(b"", b"")
     good, bad = (build_dictionary([bytes(p) for p in found["piece"][found["y"] == y]]) for y in (1, 0))
     model = QualityModel(good, bad)
-    curve = chosen.where("draw >= 0.5").select("y", compressed(examples, model, "t").alias("x")).select("y", "x.*").toPandas()
+    curve = chosen.where("draw >= 0.5").select("y", compressed(docs, model, "t").alias("x")).select("y", "x.*").toPandas()
     if curve["y"].nunique() < 2:
         return model
     return QualityModel(good, bad, fit_logistic(curve[["leaning", "rate"]].to_numpy(), curve["y"].to_numpy()))
