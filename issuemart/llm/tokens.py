@@ -18,11 +18,13 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +35,28 @@ from issuemart.session import checkpoint_dir, shuffle_partitions
 LENGTH = 2048
 BATCH = 256
 END = 0
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 _space_run = re.compile(r" \s")
+# How byte-level tokenizers cut a text; merges never cross a cut.
+_cuts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_characters() -> dict[int, int]:
+    """The visible character that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters for themselves, the others from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: b for b in plain} | {b: 0x100 + i for i, b in enumerate(others)}
 
 
 class Encoder:
     """Encodes whole texts with a tokenizer of the tokenizers library.
 
     Byte-level tokenizers never merge across the start of a space, so for those each word
-    is encoded once and then looked up. Others, and texts with runs of white space, are
-    encoded in one piece. Strings of special tokens are ordinary text.
+    is given to the tokenizer's model once and then looked up; ``KNOWN_WORDS`` words stay
+    known, which are mostly the frequent ones. Other tokenizers get the whole text.
+    Strings of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,21 +72,27 @@ class Encoder:
             and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and all(token["special"] for token in parts.get("added_tokens", []))
         )
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode_word(self, word: str) -> bytes:
+        ids = [token.id for part in _cuts.findall(word)
+               for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
+        return array("I", ids).tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
-        if not self.by_word or "\0" in text or _space_run.search(text):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        words = text.replace(" ", "\0 ").split("\0")
+        if not self.by_word:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        plain = "\0" not in text and not _space_run.search(text)
+        words = text.replace(" ", "\0 ").split("\0") if plain else _cuts.findall(text)
+        new = set(words).difference(self.known)
+        self.known.update((word, self._encode_word(word)) for word in new)
+        ids = np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32)
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+            for word in new:
+                del self.known[word]
+        return ids
 
 
 def read_definition(tokenizer_file: str) -> str:
