@@ -6,7 +6,7 @@ query stopped at any point resumes from its checkpoint without repeating or losi
 events. Updated rows of each micro-batch go to partition ``batch_id=N`` of an output
 table (dynamic overwrite, so a replayed batch rewrites only its own partition); the
 final value of a key is its row from the greatest batch id. The first two keep exact
-state for every key; the hourly volume bounds its state with a watermark instead.
+state for every key; the hourly volume remembers events only as long as they can count.
 """
 
 from __future__ import annotations
@@ -116,27 +116,29 @@ def stream_latest_issue_state(spark: SparkSession, landing_dir: str, out_dir: st
     return latest_issue_state(latest_per_key(spark.read.parquet(out_dir), "event_seq", BATCH))
 
 
-def hourly_volume_stream(events: DataFrame, lateness: str) -> DataFrame:
-    """Hourly event counts per event name with bounded state.
+def hourly_volume_stream(events: DataFrame, lateness_hours: int) -> DataFrame:
+    """Hourly event counts per event name, without events that came too late.
 
-    The watermark trails the greatest event time seen by ``lateness``: an event older
-    than that is dropped, copies of an event_seq within it count once, and window
-    state behind it is discarded, so state follows the lateness bound rather than the
-    history.
+    An event counts if it arrived within ``lateness_hours`` after its hour ended. That is
+    judged by its own ``received_at``, so the result doesn't depend on how files are grouped
+    into micro-batches. Copies of an event that count lie close together, so the watermark
+    on arrival can forget old events; what stays is one count for each hour and name.
     """
     timed = events.withColumn("event_time", normalize_timestamp("timestamp")).where(
         F.col("event_seq").isNotNull() & F.col("event_time").isNotNull()
     )
-    deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_seq"])
-    return deduped.groupBy(F.window("event_time", "1 hour"), "event").agg(F.count(F.lit(1)).alias("n")).select(
+    span = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+    on_time = timed.where(F.col("received_at") <= F.date_trunc("hour", "event_time") + span)
+    once = on_time.withWatermark("received_at", f"{lateness_hours + 1} hours").dropDuplicatesWithinWatermark(["event_seq"])
+    return once.groupBy(F.window("event_time", "1 hour"), "event").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("window.start").alias("window_start"), "event", "n"
     )
 
 
 def stream_hourly_volume(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                         max_files: int = 100, lateness: str = "2 hours") -> DataFrame:
-    """Hourly event volume of the audit stream with a watermark; returns the final counts."""
-    _run(spark, hourly_volume_stream(audit_stream(spark, landing_dir, max_files), lateness), out_dir, checkpoint)
+                         max_files: int = 100, lateness_hours: int = 2) -> DataFrame:
+    """Hourly event volume of the audit stream; returns the final counts."""
+    _run(spark, hourly_volume_stream(audit_stream(spark, landing_dir, max_files), lateness_hours), out_dir, checkpoint)
     final = latest_per_key(spark.read.parquet(out_dir).withColumn(
         "_k", F.struct("window_start", "event")), "_k", BATCH)
     return final.select("window_start", "event", "n")

@@ -147,10 +147,8 @@ def test_audit_streams_survive_restart(spark, scratch):
     assert all(r["closed_seen"] for r in by_issue.values())
 
 
-def test_watermarked_volume_drops_only_late_rows(spark, scratch):
-    # Made-up audit rows in four landed files. Spark judges late rows by the watermark of
-    # the batch before, so the far-behind event comes in the last file, after a copy of a
-    # counted event and an on-time event.
+def test_hourly_volume_drops_only_late_rows_however_files_are_grouped(spark, scratch):
+    # Made-up audit rows in four landed files; the last event arrives too late for its hour.
     base = dt.datetime(2025, 3, 1, 10)
 
     def row(seq, minutes, received_minutes):
@@ -168,6 +166,8 @@ def test_watermarked_volume_drops_only_late_rows(spark, scratch):
         name = next(n for n in os.listdir(part) if n.startswith("part-"))
         os.utime(os.path.join(part, name), (1_700_000_000 + i, 1_700_000_000 + i))
         os.replace(os.path.join(part, name), os.path.join(landing, f"{i}-{name}"))
-    out = SA.stream_hourly_volume(spark, landing, scratch + "/vol", scratch + "/ckv", max_files=1)
-    got = {(r["window_start"], r["n"]) for r in out.collect()}
-    assert got == {(base, 2), (base + dt.timedelta(hours=1), 1), (base + dt.timedelta(hours=2), 1)}
+    for grouped in (1, 2, 100):
+        work = f"{scratch}/grouped{grouped}"
+        out = SA.stream_hourly_volume(spark, landing, work + "/out", work + "/checkpoint", max_files=grouped)
+        got = {(r["window_start"], r["n"]) for r in out.collect()}
+        assert got == {(base, 2), (base + dt.timedelta(hours=1), 1), (base + dt.timedelta(hours=2), 1)}
