@@ -45,14 +45,16 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     """Append the rows of ``df`` whose keys are not in the table yet (rerun adds nothing).
 
     With ``partition_by`` the existing table is only probed in the partitions the new
-    rows fall into, so the check reads a slice of the history rather than all of it.
+    rows fall into: their values, as few as the partitions one load writes, filter the scan.
     """
     fresh = df.dropDuplicates(keys)
     if table_exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_by:
-            touched = fresh.select(*partition_by).distinct()
-            existing = existing.join(touched, partition_by, "left_semi")
+            for column in partition_by:
+                touched = [r[0] for r in df.select(column).distinct().collect()]
+                known = F.col(column).isin([v for v in touched if v is not None])
+                existing = existing.where(known | F.col(column).isNull() if None in touched else known)
         fresh = fresh.join(existing.select(*keys), keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
