@@ -1,10 +1,11 @@
 """Run one job from the command line and write its result.
 
-    python -m issuemart JOB TABLES_DIR OUTPUT [--format parquet|csv]
-    spark-submit --py-files issuemart.zip issuemart/__main__.py JOB TABLES_DIR OUTPUT
+    python -m issuemart JOB INPUT_DIR OUTPUT [--format parquet|csv]
+    spark-submit --py-files issuemart.zip issuemart/__main__.py JOB INPUT_DIR OUTPUT
 
 ``JOB`` is the name of any job function in ``issuemart.plans`` (for example
 ``fct_issues`` or ``build_issue_marts``); ``python -m issuemart --list`` prints them.
+``INPUT_DIR`` holds the Parquet tables, or the JSON files for ``json_export_to_marts``.
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings are
 taken from ``spark-submit`` or ``spark-defaults.conf``.
 """
@@ -15,24 +16,24 @@ import argparse
 import inspect
 import sys
 
-from issuemart.plans import analytics, audit, files, incremental, issues, marts, models, quality
+from issuemart.plans import analytics, audit, exports, files, incremental, issues, marts, models, quality
 
-MODULES = [issues, analytics, audit, files, incremental, marts, models, quality]
+MODULES = [issues, analytics, audit, exports, files, incremental, marts, models, quality]
 
 
 # Building blocks that other jobs read from, not jobs of their own.
-BUILDING_BLOCKS = ("load_", "staged_", "issue_features")
+BUILDING_BLOCKS = ("load_", "staged_", "issue_features", "export_documents")
 
 
 def jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, tables_dir)."""
+    """Public functions of the job modules whose first two parameters are the session and the input folder."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith(("_",) + BUILDING_BLOCKS) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "files_dir"]):
                 found[name] = fn
     return found
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def unwrap_envelope(documents: DataFrame, array_col: str, keep: list[str] | None = None,
@@ -22,8 +23,13 @@ def flatten_child_array(parents: DataFrame, parent_key: str, array_col: str,
 
     ``fields`` maps output column -> path inside the element (``user.Id``); when it is
     None the element itself becomes ``value_alias``. A null or empty array gives no
-    rows, repeated elements give repeated rows, a null element gives null leaves.
+    rows, repeated elements give repeated rows, a null element gives null leaves. Without
+    the array column the table is empty, with text columns.
     """
+    if array_col not in parents.columns:
+        names = [value_alias] if fields is None else list(fields)
+        return parents.where(F.lit(False)).select(
+            F.col(parent_key).alias(key_alias), *[F.lit(None).cast("string").alias(name) for name in names])
     exploded = parents.select(F.col(parent_key).alias(key_alias), F.explode(array_col).alias("_e"))
     if fields is None:
         return exploded.select(key_alias, F.col("_e").alias(value_alias))
@@ -34,12 +40,16 @@ def flatten_child_array(parents: DataFrame, parent_key: str, array_col: str,
 
 def unpivot_bag(parents: DataFrame, parent_key: str, bag_col: str, key_alias: str = "IssueId",
                 name_alias: str = "AttributeKey", value_alias: str = "AttributeValue") -> DataFrame:
-    """Entity-attribute-value rows of a ``map<string,string>`` bag, null values dropped.
+    """Entity-attribute-value rows of a bag, null values dropped: a ``map<string,string>``, or a
+    struct as an inferred JSON schema has it.
 
     Keys are data, not columns, so new or oddly named keys (quotes, dots, backticks)
     need no change to the job.
     """
+    bag = F.col(bag_col)
+    if isinstance(parents.schema[bag_col].dataType, T.StructType):
+        bag = F.from_json(F.to_json(bag), "map<string,string>")
     return (
-        parents.select(F.col(parent_key).alias(key_alias), F.explode(bag_col).alias(name_alias, value_alias))
+        parents.select(F.col(parent_key).alias(key_alias), F.explode(bag).alias(name_alias, value_alias))
         .where(F.col(value_alias).isNotNull())
     )

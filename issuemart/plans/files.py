@@ -14,6 +14,7 @@ from issuemart.sources.tables import read_table
 
 FILES = "issue_files"
 QUARANTINE = "quarantine"
+STAGED_ISSUES = "_staged_issues"
 
 
 def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,11 +56,14 @@ UNWRAP_ISSUE_ENVELOPE_SQL = (
 )
 
 
-def unpack_documents(spark: SparkSession, docs: DataFrame, out_dir: str) -> dict[str, str]:
+def unpack_documents(spark: SparkSession, docs: DataFrame, out_dir: str, keep: list[str] | None = None) -> dict[str, str]:
     """Parse valid documents once into a staging table, then write the eight source tables
-    and the quarantine table, each replacing only its own folder. Returns name -> path."""
+    and the quarantine table, each replacing only its own folder. Returns name -> path.
+
+    The staging table also has the documents' columns named in ``keep``.
+    """
     staged_path = write_parquet_table(
-        D.typed_issues(D.issue_elements(docs.where("valid"), ["file_name"])), out_dir + "/_staged_issues"
+        D.typed_issues(D.issue_elements(docs.where("valid"), ["file_name", *(keep or [])])), out_dir + "/" + STAGED_ISSUES
     )
     staged = spark.read.parquet(staged_path)
     written = {}
