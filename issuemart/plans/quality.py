@@ -167,3 +167,29 @@ ATTRIBUTE_VALUE_DRIFT_SQL = (
     "c AS (SELECT k, month, v, count(*) AS rows FROM e WHERE v IS NOT NULL GROUP BY k, month, v) "
     "SELECT k AS AttributeKey, month, v AS AttributeValue, rows, rows / sum(rows) OVER (PARTITION BY k, month) AS share FROM c"
 )
+
+
+def delivery_lag_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch, the hours between each issue's latest event and its arrival.
+
+    Large lags show exports that arrive stale. Repeated rows count once; deliveries without
+    a usable event time have no lag.
+    """
+    pin_utc(spark)
+    records = read_table(spark, tables_dir, I.RECORDS).where(F.col("Id").isNotNull())
+    latest = F.array_max(F.transform("events", lambda e: normalize_timestamp(e["timestamp"])))
+    deliveries = records.groupBy("source_file", "Id", "received_at").agg(F.max(latest).alias("latest"))
+    lag = (F.unix_micros("received_at") - F.unix_micros("latest")) / F.lit(3.6e9)
+    return deliveries.withColumn("lag", lag).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count("lag").alias("timed"), F.min("lag").alias("min_lag_hours"),
+        F.avg("lag").alias("mean_lag_hours"), F.max("lag").alias("max_lag_hours"))
+
+
+DELIVERY_LAG_BY_SOURCE_FILE_SQL = (
+    "WITH e AS (SELECT source_file, Id, received_at, unnest(CASE WHEN len(events) > 0 THEN events ELSE [NULL] END) AS ev "
+    "FROM issue_records WHERE Id IS NOT NULL), "
+    "d AS (SELECT source_file, Id, received_at, max(" + Q.ts("ev.timestamp") + ") AS latest FROM e GROUP BY 1, 2, 3), "
+    "l AS (SELECT source_file, date_diff('microsecond', latest, CAST(received_at AS TIMESTAMP)) / 3.6e9 AS lag FROM d) "
+    "SELECT source_file, count(*) AS deliveries, count(lag) AS timed, min(lag) AS min_lag_hours, avg(lag) AS mean_lag_hours, "
+    "max(lag) AS max_lag_hours FROM l GROUP BY source_file"
+)

@@ -60,6 +60,7 @@ CASES = {
     "issue_null_profile": (QC.issue_null_profile, QC.ISSUE_NULL_PROFILE_SQL),
     "unpack_reconciliation": (QC.unpack_reconciliation, QC.UNPACK_RECONCILIATION_SQL),
     "attribute_key_drift": (QC.attribute_key_drift, QC.ATTRIBUTE_KEY_DRIFT_SQL),
+    "delivery_lag_by_source_file": (QC.delivery_lag_by_source_file, QC.DELIVERY_LAG_BY_SOURCE_FILE_SQL),
     "audit_orphan_events": (QC.audit_orphan_events, QC.AUDIT_ORPHAN_EVENTS_SQL),
     "daily_active_actors": (U.daily_active_actors, U.DAILY_ACTIVE_ACTORS_SQL),
     "top_event_actors": (U.top_event_actors, U.TOP_EVENT_ACTORS_SQL),
