@@ -3,11 +3,11 @@
 The pages of one host are merged into a tree of element paths. A text node is important if
 its texts differ from page to page, a container if its layout does; a branch weighs its own
 layout against the importance of what it holds. Branches that stay the same all over a site
-are removed from each of its pages.
+are removed from each of its pages, and so are single texts found on too many of them.
 
-What elements declare themselves to be comes first: menus, footers, forms, comments and the
-like go whatever their importance, and a marked article's own headings and paragraphs stay.
-So sites with too few pages to judge are still read well.
+Menus, footers, forms, comments and the like declare themselves and go whatever their
+importance. Where a site has too few pages to judge, a marked article stays whole and text
+outside it goes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemart.session import checkpoint_dir
+from issuemart.session import checkpoint_dir, scratch_path
 
 MIN_PAGES = 8  # of a host with a node, before the node is judged
 LEAST_IMPORTANCE = 0.3
 LAYOUT_WEIGHT = 0.1  # of a container's layout for each child it has, against the children's importance
 MAX_BROADCAST_BRANCHES = 50_000
+VALUES = r"/(td|th|li|dd|dt)(\.[^/]*)?$"  # their texts recur by chance, so only all of them together are judged
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -49,11 +51,19 @@ FURNITURE = set("ad ads advert adverts advertisement advertising alert banner br
 _names = re.compile(r"[^\W\d_]+")
 
 
+def text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
 class Block(NamedTuple):
     path: str
     text: str
     article: bool  # inside a marked article
-    prose: bool
+
+    @property
+    def leaf(self) -> str:
+        """The text as a node below its element."""
+        return f"{self.path}/#{text_hash(self.text)}"
 
 
 class Element(NamedTuple):
@@ -80,7 +90,7 @@ class PageParser(HTMLParser):
         if self.waiting and not top.furniture:
             text = " ".join("".join(self.waiting).split())
             if text:
-                self.blocks.append(Block(top.path, text, top.article, top.tag in PROSE))
+                self.blocks.append(Block(top.path, text, top.article))
         self.waiting = []
 
     def pop(self, depth: int) -> None:
@@ -144,11 +154,13 @@ def parse(html: str | None) -> PageParser:
     return page
 
 
-def main_text(html: str | None, removed: list[str]) -> str:
-    """Text of a page without furniture and the ``removed`` branches, inside its article if it marks one."""
-    gone = tuple(f"{path}/" for path in removed)
-    blocks = [b for b in parse(html).blocks if (b.article and b.prose) or not f"{b.path}/".startswith(gone or ("\0",))]
-    return " ".join(b.text for b in ([b for b in blocks if b.article] or blocks))
+def main_text(html: str | None, removed: list[str], important: list[str]) -> str:
+    """Text of a page without furniture and the ``removed`` branches. If the page marks an article,
+    text outside it stays only in the ``important`` elements."""
+    blocks = parse(html).blocks
+    marked, gone, kept = any(b.article for b in blocks), set(removed), set(important)
+    return " ".join(b.text for b in blocks if (b.article or not marked or b.path in kept)
+                    and gone.isdisjoint(accumulate(b.leaf.split("/"), "{}/{}".format)))
 
 
 def host(url: str) -> Column:
@@ -156,9 +168,11 @@ def host(url: str) -> Column:
 
 
 def judge(nodes: pd.DataFrame) -> pd.DataFrame:
-    """The topmost branches of one host's style tree in which no node is important enough.
+    """The topmost branches of one host's style tree in which no node is important enough, as
+    ``removed``, and the others that have texts outside of marked articles.
 
-    ``nodes`` holds path, texts (importance of its texts, or null) and layout (of its children).
+    ``nodes`` holds path, texts (importance of its texts, or null), layout (of its children) and
+    outside (whether it has texts outside of the article that their page marks).
     """
     known = {n.path: n for n in nodes.itertuples(index=False)}
     children: dict[str, list[str]] = {}
@@ -174,36 +188,50 @@ def judge(nodes: pd.DataFrame) -> pd.DataFrame:
         if importance[path] < LEAST_IMPORTANCE and low.issuperset(children.get(path, [])):
             low.add(path)
     top = [path for path in low if path.rpartition("/")[0] not in low]
-    return pd.DataFrame({"host": [nodes["host"].iloc[0]] * len(top), "branch": top}, dtype=object)
+    kept = [path for path in known if known[path].outside and importance[path] >= LEAST_IMPORTANCE]
+    return pd.DataFrame({"host": nodes["host"].iloc[0], "branch": pd.Series(top + kept, dtype=object),
+                         "removed": [True] * len(top) + [False] * len(kept)})
 
 
-def unimportant_branches(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
-    """``host`` and ``branch`` (element path) of what the style trees of all hosts remove."""
+def judged_branches(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
+    """``host`` and ``branch`` (element path, or one text below it) of what the style trees of all
+    hosts remove, and with ``removed`` false the elements whose texts count outside of articles too."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for site, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page = parse(html)
-                own = {(b.path, "text", b.text) for b in page.blocks if not (b.article and b.prose)}
+                marked = any(b.article for b in page.blocks)
+                own = {(b.path, "outside" if marked and not b.article else "text", b.text) for b in page.blocks}
                 own.update((path, "layout", layout) for path, layout in page.layouts)
                 own.update((path, "page", "") for path, _ in page.layouts)
-                found += [(site, path, kind, xxhash.xxh64_intdigest(what) >> 1) for path, kind, what in own]
+                found += [(site, path, kind, text_hash(what)) for path, kind, what in own]
             if found:
                 yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)],
                                       names=["host", "path", "kind", "feature"])
 
     sites = pages.select(host(url).alias("host"), F.col(html).alias("html")).where("host <> '' and html is not null")
     seen = sites.mapInArrow(features, "host string, path string, kind string, feature long")
-    counts = seen.groupBy("host", "path", "kind", "feature").agg(F.count(F.lit(1)).alias("n"))
+    stored = scratch_path(pages.sparkSession, "site-features")
+    seen.groupBy("host", "path", "kind", "feature").agg(F.count(F.lit(1)).alias("n")).write.parquet(stored)
+    counts = pages.sparkSession.read.parquet(stored)
     # With m pages: a text on n of them has entropy ln(n) / ln(m); layouts with shares p have -sum(p ln(p)) / ln(m).
-    page, text, layout = (F.col("kind") == kind for kind in ("page", "text", "layout"))
+    page, outside, layout = (F.col("kind") == kind for kind in ("page", "outside", "layout"))
+    text = F.col("kind").isin("text", "outside")
     nodes = counts.groupBy("host", "path").agg(
         F.max(F.when(page, F.col("n"))).alias("m"), F.avg(F.when(text, F.log("n"))).alias("text_ln"),
-        F.sum(F.when(layout, F.col("n") * F.log("n"))).alias("layout_nln"))
+        F.sum(F.when(layout, F.col("n") * F.log("n"))).alias("layout_nln"), F.max(outside).alias("outside"))
     judged = nodes.where(F.col("m") >= MIN_PAGES).select(
-        "host", "path", (1 - F.col("text_ln") / F.log("m")).alias("texts"),
+        "host", "path", "m", "outside", (1 - F.col("text_ln") / F.log("m")).alias("texts"),
         (1 - F.col("layout_nln") / F.col("m") / F.log("m")).alias("layout"))
-    return judged.groupBy("host").applyInPandas(judge, "host string, branch string")
+    branches = judged.groupBy("host").applyInPandas(judge, "host string, branch string, removed boolean")
+    common = (
+        counts.where(text & ~F.col("path").rlike(VALUES) & (F.col("n") >= MIN_PAGES ** (1 - LEAST_IMPORTANCE)))
+        .join(judged.select("host", "path", "m"), ["host", "path"])
+        .where(1 - F.log("n") / F.log("m") < LEAST_IMPORTANCE)
+        .select("host", F.concat("path", F.lit("/#"), F.col("feature").cast("string")).alias("branch"), F.lit(True).alias("removed"))
+    )
+    return branches.unionByName(common.distinct())
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -213,14 +241,17 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     what their elements declare alone.
     """
     checkpoint_dir(pages.sparkSession)
-    removed = unimportant_branches(pages, html, url).checkpoint()
-    by_host = removed.groupBy("host").agg(F.sort_array(F.collect_list("branch")).alias("removed"))
-    if removed.count() <= MAX_BROADCAST_BRANCHES:
+    judged = judged_branches(pages, html, url).checkpoint()
+    removed, branch = F.col("removed"), F.col("branch")
+    by_host = judged.groupBy("host").agg(F.collect_list(F.when(removed, branch)).alias("removed"),
+                                         F.collect_list(F.when(~removed, branch)).alias("important"))
+    if judged.count() <= MAX_BROADCAST_BRANCHES:
         by_host = F.broadcast(by_host)
 
     @F.pandas_udf("string")
-    def text_of(html: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, [] if r is None else list(r)) for h, r in zip(html, removed, strict=True)])
+    def text_of(html: pd.Series, removed: pd.Series, important: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, *([] if x is None else list(x) for x in lists))
+                          for h, *lists in zip(html, removed, important, strict=True)], dtype=object)
 
     rows = pages.select(F.struct("*").alias("row"), host(url).alias("host")).join(by_host, "host", "left")
-    return rows.select("row", text_of(f"row.{html}", "removed").alias("text"))
+    return rows.select("row", text_of(f"row.{html}", "removed", "important").alias("text"))

@@ -97,7 +97,18 @@ def test_pages_lose_what_stays_the_same(spark):
     assert html.extract_text(pages.where("false")).collect() == []
 
 
+def test_articles_are_judged_by_their_site(spark):
+    page = ("<body><h1>About n{0}x</h1><p>Call us now<article><h2>News n{0}x</h2><p>Text n{0}x<p>Prices may change"
+            "<ul><li>yes<li>n{0}x</ul><table class=us><tr><td>We ship</table></article>")
+    rows = [(i, "http://a.example/" + str(i), page.format(i)) for i in range(12)] + [(20, "http://b.example", page.format(20))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["row"]["page_id"]: r["text"] for r in html.extract_text(pages).collect()}
+    for i in range(12):
+        assert found[i] == f"About n{i}x News n{i}x Text n{i}x yes n{i}x"
+    assert found[20] == "News n20x Text n20x Prices may change yes n20x We ship"
+
+
 def test_importance_of_a_style_tree():
     nodes = pd.DataFrame({"host": "h", "path": ["/html", "/html/div", "/html/div/p", "/html/span"],
-                          "texts": [None, None, 0.9, 0.0], "layout": [0.0, 0.0, 0.0, 0.0]})
-    assert html.judge(nodes)["branch"].tolist() == ["/html/span"]
+                          "texts": [None, None, 0.9, 0.0], "layout": [0.0, 0.0, 0.0, 0.0], "outside": [False, False, True, True]})
+    assert html.judge(nodes).values.tolist() == [["h", "/html/span", True], ["h", "/html/div/p", False]]
