@@ -3,7 +3,8 @@
 The pages of one host are merged into a tree of element paths. A text node is important if
 its texts differ from page to page, a container if its layout does; a branch weighs its own
 layout against the importance of what it holds. Branches that stay the same all over a site
-are removed from each of its pages, and so are single texts found on too many of them.
+are removed from each of its pages, and so are single texts found on too many of them. Copies
+of a page, say under other query strings, count once.
 
 Menus, footers, forms, comments and the like declare themselves and go whatever their
 importance. Where a site has too few pages to judge, a marked article stays whole and text
@@ -32,6 +33,7 @@ LEAST_IMPORTANCE = 0.3
 LAYOUT_WEIGHT = 0.1  # of a container's layout for each child it has, against the children's importance
 MAX_BROADCAST_BRANCHES = 50_000
 VALUES = r"/(td|th|li|dd|dt)(\.[^/]*)?$"  # their texts recur by chance, so only all of them together are judged
+NODES = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("feature", pa.int64())]))
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -205,13 +207,16 @@ def judged_branches(pages: DataFrame, html: str = "html", url: str = "url") -> D
                 own = {(b.path, "outside" if marked and not b.article else "text", b.text) for b in page.blocks}
                 own.update((path, "layout", layout) for path, layout in page.layouts)
                 own.update((path, "page", "") for path, _ in page.layouts)
-                found += [(site, path, kind, text_hash(what)) for path, kind, what in own]
+                content = xxhash.xxh3_128_digest("\0".join(b.text for b in page.blocks))
+                found.append((site, content, sorted((path, kind, text_hash(what)) for path, kind, what in own)))
             if found:
-                yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)],
-                                      names=["host", "path", "kind", "feature"])
+                sites, contents, nodes = zip(*found, strict=True)
+                nodes = [[dict(zip(("path", "kind", "feature"), node, strict=True)) for node in own] for own in nodes]
+                yield pa.record_batch([pa.array(sites), pa.array(contents), pa.array(nodes, NODES)], names=["host", "content", "own"])
 
     sites = pages.select(host(url).alias("host"), F.col(html).alias("html")).where("host <> '' and html is not null")
-    seen = sites.mapInArrow(features, "host string, path string, kind string, feature long")
+    seen = sites.mapInArrow(features, "host string, content binary, own array<struct<path string, kind string, feature long>>")
+    seen = seen.groupBy("host", "content").agg(F.min("own").alias("own")).select("host", F.inline("own"))
     stored = scratch_path(pages.sparkSession, "site-features")
     seen.groupBy("host", "path", "kind", "feature").agg(F.count(F.lit(1)).alias("n")).write.parquet(stored)
     counts = pages.sparkSession.read.parquet(stored)

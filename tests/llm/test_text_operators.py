@@ -108,6 +108,15 @@ def test_articles_are_judged_by_their_site(spark):
     assert found[20] == "News n20x Text n20x Prices may change yes n20x We ship"
 
 
+def test_copies_of_a_page_count_once(spark):
+    copied = "<body><h1>Prices</h1><p>All in euros<table><tr><td>Tea<td>3</table>"
+    rows = [(i, f"http://{site}.example/?from={i}", copied) for i in range(12) for site in "ab"]
+    rows += [(100 + i, f"http://b.example/{i}", f"<body><h1>News n{i}x</h1><p>Text n{i}x") for i in range(12)]
+    found = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found if r["row"]["page_id"] < 100} == {"Prices All in euros Tea 3"}
+    assert {r["text"] for r in found if r["row"]["page_id"] >= 100} == {f"News n{i}x Text n{i}x" for i in range(12)}
+
+
 def test_importance_of_a_style_tree():
     nodes = pd.DataFrame({"host": "h", "path": ["/html", "/html/div", "/html/div/p", "/html/span"],
                           "texts": [None, None, 0.9, 0.0], "layout": [0.0, 0.0, 0.0, 0.0], "outside": [False, False, True, True]})
