@@ -7,13 +7,14 @@ are removed from each of its pages, and so are single texts found on too many of
 of a page, say under other query strings, count once.
 
 Menus, footers, forms, comments and the like declare themselves and go whatever their
-importance. Where a site has too few pages to judge, a marked article stays whole and text
+importance, unless they are wrapped around the main text. Where a site has too few pages to judge, a marked article stays whole and text
 outside it goes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -37,9 +38,13 @@ NODES = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("feat
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var".split())
-NO_TEXT = set("head title script style noscript template svg math iframe object audio video canvas button select "
-              "option textarea form nav menu footer aside dialog".split())
+             "strike strong sub sup time tt u var "
+             # formulas
+             "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+             "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+             "munderover none semantics".split())
+NO_TEXT = set("head title script style noscript template svg iframe object audio video canvas button select "
+              "option textarea annotation annotation-xml nav menu footer aside dialog".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption".split())
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -49,6 +54,9 @@ FURNITURE = set("ad ads advert adverts advertisement advertising alert banner br
                 "nav navbar navigation newsletter notice notices overlay pager pagination popup promo promoted related "
                 "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
                 "widget".split())
+# Those among them that have prose of their own, which can be longer than the page's.
+OWN_PROSE = set("ad ads advert adverts advertisement advertising alert comment comments complementary consent cookie "
+                "cookies disqus newsletter notice notices promo promoted related replies reply respond sponsor sponsored".split())
 
 _names = re.compile(r"[^\W\d_]+")
 
@@ -74,6 +82,15 @@ class Element(NamedTuple):
     article: bool
     furniture: bool
     children: list[str]
+    wrappers: tuple[int, ...] = ()  # numbers of the forms and labelled elements around it
+    harmless: int = 0  # how many of them are around its article
+
+
+class Piece(NamedTuple):
+    """Text as read, before it is known which wrappers are furniture."""
+    owner: Element
+    text: str
+    prose: int  # characters outside of links
 
 
 class PageParser(HTMLParser):
@@ -83,24 +100,46 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack = [Element("", "", False, False, [])]
+        self.pieces: list[Piece] = []
+        self.closed: list[Element] = []
+        self.own_prose: list[bool] = []  # of each wrapper
+        self.waiting: list[str] = []
+        self.in_link, self.prose = False, 0
         self.blocks: list[Block] = []
         self.layouts: list[tuple[str, str]] = []
-        self.waiting: list[str] = []
 
     def flush(self) -> None:
         top = self.stack[-1]
         if self.waiting and not top.furniture:
             text = " ".join("".join(self.waiting).split())
             if text:
-                self.blocks.append(Block(top.path, text, top.article))
-        self.waiting = []
+                self.pieces.append(Piece(top, text, self.prose))
+        self.waiting, self.in_link, self.prose = [], False, 0
 
     def pop(self, depth: int) -> None:
         self.flush()
         while len(self.stack) > depth:
             done = self.stack.pop()
             if not done.furniture:
-                self.layouts.append((done.path, " ".join(done.children)))
+                self.closed.append(done)
+
+    def settle(self) -> None:
+        """Fill ``blocks`` and ``layouts``. A wrapper is no furniture if it holds most of the
+        prose (of the articles, if there are any), and the headline if it may have prose of its own."""
+        held, headed, total = Counter[int](), set[int](), 0
+        for owner, _, prose in [p for p in self.pieces if p.owner.article] or self.pieces:
+            total += prose
+            for n in owner.wrappers:
+                held[n] += prose
+            if owner.tag == "h1":
+                headed.update(owner.wrappers)
+        furniture = {n for n, own in enumerate(self.own_prose) if 2 * held[n] <= total or (own and n not in headed)}
+
+        def stays(e: Element) -> bool:
+            return furniture.isdisjoint(e.wrappers[e.harmless:])
+
+        self.blocks = [Block(p.owner.path, p.text, p.owner.article) for p in self.pieces if stays(p.owner)]
+        self.layouts = [(e.path, " ".join(e.children)) for e in self.closed if stays(e)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -111,23 +150,31 @@ class PageParser(HTMLParser):
         labels = [w for w in " ".join(about.get(k, "") for k in ("class", "id", "role")).lower().split()
                   if not w.startswith(("has-", "with-", "no-"))]
         words = {w for label in labels for w in _names.findall(label)}
-        furniture = bool(words & FURNITURE) or "hidden" in about or about.get("aria-hidden") == "true"
-        if tag in INLINE and not furniture:
+        wrapper = bool(words & FURNITURE) or tag == "form"
+        furniture = ("hidden" in about or about.get("aria-hidden") == "true" or tag in NO_TEXT
+                     or (tag in ("label", "legend") and any(e.tag == "form" for e in self.stack)))
+        if tag in INLINE and not furniture and not wrapper:
+            self.in_link |= tag == "a"
             return
         if tag not in INLINE:
             self.close_implied(tag)
         self.flush()
         top = self.stack[-1]
-        marked = tag in ("article", "main") or "main" in about.get("role", "")
-        if marked and not top.article and not (words & {"comment", "comments", "reply", "replies"}):
-            furniture = top.tag in NO_TEXT  # labels around an article don't make it furniture
+        marked = ((tag in ("article", "main") or "main" in about.get("role", ""))
+                  and not (words & {"comment", "comments", "reply", "replies"}))
+        wrappers, harmless = top.wrappers, top.harmless
+        if marked and not top.article:
+            furniture, harmless = top.tag in NO_TEXT, len(wrappers)  # labels around an article don't make it furniture
         elif tag in ("html", "body"):
             furniture = False
         else:
-            furniture = top.furniture or furniture or tag in NO_TEXT or (tag == "header" and not top.article)
+            furniture = top.furniture or furniture or (tag == "header" and not top.article)
+            if wrapper:
+                wrappers = (*wrappers, len(self.own_prose))
+                self.own_prose.append(bool(words & OWN_PROSE))
         label = ".".join([tag, *_names.findall(labels[0])] if labels else [tag])
         top.children.append(label)
-        self.stack.append(Element(tag, f"{top.path}/{label}", top.article or marked, furniture, []))
+        self.stack.append(Element(tag, f"{top.path}/{label}", top.article or marked, furniture, [], wrappers, harmless))
 
     def close_implied(self, tag: str) -> None:
         closed = CLOSES.get(tag, {"p"})
@@ -139,6 +186,8 @@ class PageParser(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
                 self.pop(depth)
@@ -146,6 +195,8 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.waiting.append(data)
+        if not self.in_link:
+            self.prose += len(data.strip())
 
 
 def parse(html: str | None) -> PageParser:
@@ -153,6 +204,7 @@ def parse(html: str | None) -> PageParser:
     page.feed(html or "")
     page.close()
     page.pop(1)
+    page.settle()
     return page
 
 

@@ -108,6 +108,21 @@ def test_articles_are_judged_by_their_site(spark):
     assert found[20] == "News n20x Text n20x Prices may change yes n20x We ship"
 
 
+def test_wrappers_of_the_main_text_are_no_furniture():
+    def text(page: str) -> str:
+        return html.main_text(page, [], [])
+
+    body = "<h1>News</h1><p>Some longer text of the page</p><div class=sidebar><p>Other</p></div>"
+    assert text(f"<form><label>Find</label><input><select><option>All</select>{body}</form>") == "News Some longer text of the page"
+    assert text(f'<div class="layout sidebar-right">{body}</div>') == "News Some longer text of the page"
+    assert text("<form><article><p>Text</article></form>") == "Text"
+    assert text("<form><div><main><p>Text</main></div></form><div class=ad>Much longer than the text</div>") == "Text"
+    assert text("<h1>News</h1><p>Short<section id=comments><p>I disagree with all of this</section>") == "News Short"
+    assert text("<ul class=menu><li><a href=/>A long list of pages</a></ul><p>Short") == "Short"
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert text(f"<article><p>So {formula} holds</p></article>") == "So x=2 holds"
+
+
 def test_copies_of_a_page_count_once(spark):
     copied = "<body><h1>Prices</h1><p>All in euros<table><tr><td>Tea<td>3</table>"
     rows = [(i, f"http://{site}.example/?from={i}", copied) for i in range(12) for site in "ab"]
