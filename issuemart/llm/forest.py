@@ -27,6 +27,7 @@ LEAF = 1000  # vectors that a leaf is split down to
 LEAF_SAMPLE = 16  # sampled vectors that a leaf keeps at least
 BLOCK = 4096  # vectors of a leaf compared in one task with as many others
 TRIES = 4
+MOST_KEPT = 0.65  # of a cell by each side of a cut; above it, the vectors lie near the threshold and a cut parts links
 _CELLS = 1 << 21
 
 
@@ -49,7 +50,7 @@ def grow(sample: np.ndarray, leaf_rows: float, margin: float, first_leaf: int, r
             at = sample[inside] @ direction
             low, high = np.median(at) - margin, np.median(at) + margin
             left, right = inside[at <= high], inside[at >= low]
-            if max(len(left), len(right)) < 0.8 * len(inside):
+            if max(len(left), len(right)) < MOST_KEPT * len(inside):
                 splits[parent].children[side] = len(splits)
                 waiting += [(len(splits), 0, left), (len(splits), 1, right)]
                 splits.append(Split(direction, low, high, [0, 0]))

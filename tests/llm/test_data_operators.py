@@ -58,6 +58,19 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert (alone["n_links"] == 0).all() and alone["kept"].all() and (found["kept"] == (found["vec_id"] == found["component_id"])).all()
 
 
+def test_large_group_near_the_threshold_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF", 30)
+    rng = np.random.default_rng(6)
+    unit = rng.standard_normal((4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit[:3000] = np.sqrt(0.955) * unit[-1] + np.sqrt(0.045) * unit[:3000]
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = forest.near_duplicate_vectors(rows).agg(F.sum("n_links")).first()[0]
+    expected = (unit @ unit.T >= 0.95).sum() - len(unit)
+    assert 0.98 * expected < found <= expected
+
+
 def tokenizer_file(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
