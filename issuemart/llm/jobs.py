@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemart.llm import forest, html, language, mixing, packing, quality, sharding, simhash, tokens, topk, vectors
-from issuemart.session import checkpoint_dir, scratch_path
+from issuemart.session import scratch_path
 from issuemart.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -88,11 +88,11 @@ def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The padded length, batch and slot of every piece of every document."""
+    """The token ids of every piece of every document, with its padded length, batch and slot."""
     pieces = packing.encoded_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file())
-    checkpoint_dir(spark)
-    pieces = pieces.select("doc_id", "piece", F.col("length").alias("n_tokens")).checkpoint()
-    return packing.pack(pieces, length="n_tokens").select("row.*", "bucket_length", "batch", "slot")
+    stored = scratch_path(spark, "pieces")
+    pieces.withColumnRenamed("length", "n_tokens").write.option("compression", "zstd").parquet(stored)
+    return packing.pack(spark.read.parquet(stored), length="n_tokens").select("row.*", "bucket_length", "batch", "slot")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

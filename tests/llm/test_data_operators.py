@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from issuemart.llm import forest, links, mixing, packing, sharding, tokens, topk
+from issuemart.llm import forest, jobs, links, mixing, packing, sharding, tokens, topk
 from issuemart.session import scratch_path
 
 DOCS = "doc_id long, text string, source string, size string, shard string"
@@ -142,6 +142,15 @@ def test_pieces_hold_every_id(spark):
     assert (pieces["length"] == pieces["ids"].map(len)).all() and pieces["length"].max() == 64
 
 
+def test_packed_documents_hold_their_ids(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "tokenizer_file", lambda path=tokenizer_file("byte_bpe_50k.json"): path)
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(ODD_TEXTS)], DOCS)
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = {(r["doc_id"], r["piece"]): r["ids"] for r in jobs.pack_documents(spark, scratch).collect()}
+    pieces = packing.encoded_pieces(docs, jobs.tokenizer_file()).collect()
+    assert found == {(r["doc_id"], r["piece"]): r["ids"] for r in pieces}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     sizes = [int(x) for x in np.random.default_rng(1).integers(0, 60, 900)]
     sources = ["a", "a", "a", "a", "B", None]
