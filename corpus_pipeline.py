@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemart.llm import language, mixing, packing, quality, simhash
-from issuemart.llm.jobs import SIMHASH_BITS, SIMHASH_WORDS, tokenizer_file
+from issuemart.llm.jobs import QUALITY_THRESHOLD, SIMHASH_BITS, SIMHASH_WORDS, tokenizer_file
 from issuemart.session import scratch_path, shuffle_partitions
 from issuemart.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.5
-LEAST_QUALITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read like the ones labelled as bad."""
     model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(quality.quality_score(docs, model) >= LEAST_QUALITY)
+    return docs.where(quality.quality_score(docs, model) >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

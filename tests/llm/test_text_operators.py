@@ -9,6 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from issuemart.llm import html, language, quality, simhash
 
 DOCS = "doc_id long, text string, lang string, score string, row string"
@@ -45,6 +46,14 @@ def test_quality_of_held_out_and_odd_texts(spark):
     assert docs.select(quality.quality_score(docs, blank)).distinct().collect() == [(0.5,)]
 
 
+def test_pipeline_keeps_what_counts_as_good(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(quality, "fit_quality", lambda *_: None)
+    monkeypatch.setattr(quality, "quality_score", lambda *_: F.col("score").cast("double"))
+    docs = spark.createDataFrame([(i, "", None, s, "") for i, s in enumerate(["0.4", "0.6", "0.7", "0.9"])], DOCS)
+    assert [r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, docs, "").collect()] == [2, 3]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
