@@ -1,4 +1,5 @@
-"""Jobs that apply the operators to whole tables: ``documents``, ``pages``, ``embeddings``, ``labels``.
+"""Jobs that apply the operators to whole tables: ``documents``, ``pages``, ``embeddings``, ``labels``,
+``benchmark``.
 
 Each takes the session and the folder of the tables. Tokenizer files come from the folder
 that ``TOKENIZER_DIR`` names.
@@ -6,18 +7,21 @@ that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemart.llm import forest, html, language, mixing, packing, quality, sharding, simhash, tokens, topk, vectors
-from issuemart.session import scratch_path
+from issuemart.llm import (codes, forest, html, language, mixing, packing, quality, resampling, sharding, simhash, tokens,
+                           topk, vectors)
+from issuemart.session import checkpoint_dir, scratch_path
 from issuemart.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
 SHARDS = 16
+SALTS = 16
 
 
 def tokenizer_file() -> str:
@@ -102,3 +106,27 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.assign_shards(docs, shards=SHARDS).select(
         "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors alone and by label, and the codebooks' checksum."""
+    rows = read_table(spark, tables_dir, "embeddings").where(vectors.is_finite("embedding"))
+    books = codes.fit_codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    checkpoint_dir(spark)
+    coded = rows.select("vec_id", "label", codes.encode(F.col("embedding"), books).alias("found"))
+    coded = coded.select("vec_id", "label", F.lower(F.hex("found.code")).alias("code"), "found.error").checkpoint()
+    # Any label may be on very many rows, so rows and sums meet on the label and a salt.
+    sums = coded.groupBy(F.col("label").alias("known")).agg(F.sum("error").alias("label_error"))
+    sums = sums.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = coded.withColumn("salt", F.pmod(F.xxhash64("vec_id", "code"), F.lit(SALTS)).cast("int"))
+    together = salted.join(sums, F.col("label").eqNullSafe(F.col("known")) & (F.col("salt") == F.col("dealt")))
+    return together.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the longer documents that a draw towards the benchmark's texts takes, in order."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = resampling.score(docs, read_table(spark, tables_dir, "benchmark"))
+    scored = scored.select(F.struct("row.doc_id").alias("row"), "n_words", "n_features", "weight", "score")
+    return resampling.rank(scored).select("row.doc_id", "n_features", "weight", "score", "rank")
