@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemart.llm import (codes, forest, html, language, mixing, packing, quality, resampling, sharding, simhash, tokens,
-                           topk, vectors)
+from issuemart.llm import (codes, forest, html, kmeans_tree, language, mixing, packing, quality, resampling, sharding,
+                           simhash, tokens, topk, vectors)
 from issuemart.session import checkpoint_dir, scratch_path
 from issuemart.sources.tables import read_table
 
@@ -108,6 +108,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def search_embedding_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found of every 20th one, by inner product."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return kmeans_tree.nearest_vectors(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
 def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-byte codes of all embeddings, their errors alone and by label, and the codebooks' checksum."""
     rows = read_table(spark, tables_dir, "embeddings").where(vectors.is_finite("embedding"))

@@ -34,7 +34,7 @@ def list_matrix(column: pa.ListArray, width: int) -> np.ndarray:
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     values = column.flatten().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
-        return values.astype(np.float64).reshape(-1, width)
+        return values.astype(np.float64).reshape(len(column), width)
     out = np.zeros((len(column), max(width, lengths.max(initial=0))))
     out[np.arange(out.shape[1]) < lengths[:, None]] = values
     return out[:, :width]
