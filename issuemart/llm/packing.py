@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemart.llm.tokens import END, Encoder, read_definition
+from issuemart.llm.tokens import END, encoder, read_definition
 
 MAX_LENGTH = 4096
 BUCKETS = 16
@@ -90,12 +90,12 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
     ``doc_id``, ``piece`` from 0, ``length``, ``ids``. A null text has only the end id."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(definition.value)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                found = [np.append(encoder(t or ""), np.uint32(END)) for t in part.column("text").to_pylist()]
+                found = [np.append(ids, np.uint32(END)) for ids in encode(part.column("text").to_pylist())]
                 sizes = np.array([len(ids) for ids in found])
                 counts = -(-sizes // max_length)
                 row = np.repeat(np.arange(len(found)), counts)
@@ -110,4 +110,4 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
                 })
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, piece int, length int, ids array<int>")
+    return rows.mapInArrow(cut, "doc_id long, piece int, length int, ids array<int>")

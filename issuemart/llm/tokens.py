@@ -19,7 +19,8 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,9 @@ from issuemart.session import checkpoint_dir, shuffle_partitions
 LENGTH = 2048
 BATCH = 256
 END = 0
-KNOWN_WORDS = 600_000
+END_IDS = np.array([END], np.uint32)
+CHARACTERS_AT_ONCE = 1 << 20
+KNOWN_CHARACTERS = 1 << 22  # of the words that an encoder learns before it forgets older ones
 
 _space_run = re.compile(r" \s")
 # How byte-level tokenizers cut a text; merges never cross a cut.
@@ -51,48 +54,100 @@ def byte_characters() -> dict[int, int]:
 
 
 class Encoder:
-    """Encodes whole texts with a tokenizer of the tokenizers library.
+    """Encodes whole texts as the tokenizers library does without adding special tokens.
 
-    Byte-level tokenizers never merge across the start of a space, so for those each word
-    is given to the tokenizer's model once and then looked up; ``KNOWN_WORDS`` words stay
-    known, which are mostly the frequent ones. Other tokenizers get the whole text.
-    Strings of special tokens are ordinary text.
+    Byte-level tokenizers never merge across the start of a space, so for those each word is
+    encoded once and then looked up. The unseen words of many texts go to the library in one
+    call. After every ``KNOWN_CHARACTERS`` of them, those not met since the time before are
+    forgotten. Other tokenizers, and texts that hold an added token, go to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
+        ids = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.characters = byte_characters()
         self.by_word = (
             parts.get("normalizer") is None and parts.get("post_processor") is None
             and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and all(token["special"] for token in parts.get("added_tokens", []))
+            and all(chr(c) in ids for c in self.characters.values())
         )
-        self.model = self.tokenizer.model
-        self.characters = byte_characters()
+        self.added = [token["content"] for token in parts.get("added_tokens", [])]
+        self.pieces = Tokenizer.from_str(definition)  # for text that is cut already
+        self.pieces.pre_tokenizer = CharDelimiterSplit("\0")
+        self.n_bytes = np.zeros(max(ids.values(), default=0) + 1, np.int64)  # of each token
+        self.n_bytes[list(ids.values())] = list(map(len, ids))
         self.known: dict[str, bytes] = {}
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = [token.id for part in _cuts.findall(word)
-               for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]
-        return array("I", ids).tobytes()
-
-    def __call__(self, text: str) -> np.ndarray:
-        if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.older: dict[str, bytes] = {}
+        self.held = 0  # characters of the known words
+
+    def _encode_pieces(self, pieces: list[str]) -> list[int]:
+        line = "\0".join(pieces).encode().decode("latin-1").translate(self.characters | {0: 0})
+        return self.pieces.encode_batch_fast([line], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word. Where words start with a space, all of them can be cut at once."""
+        joined = [w for w in words if w[:1] == " " and w[1:2].strip() and "\0" not in w]
+        found = {}
+        for word in words.difference(joined):
+            parts = [part.encode().decode("latin-1").translate(self.characters) for part in _cuts.findall(word)]
+            found[word] = array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        if joined:
+            pieces = _cuts.findall("".join(joined))
+            distinct = list(set(pieces))
+            known = self._slices(np.array(self._encode_pieces(distinct), np.uint32), distinct)
+            found.update(self._slices(np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32), joined))
+        return found
+
+    def _slices(self, ids: np.ndarray, texts: list[str]) -> dict[str, bytes]:
+        """Cut the ids of texts that follow each other, by the bytes that the texts and tokens have."""
+        sizes = map(len, texts if "".join(texts).isascii() else map(str.encode, texts))
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(np.fromiter(sizes, np.int64, len(texts)))) + 1
+        ends, all_ids = (4 * ends).tolist(), ids.tobytes()
+        return dict(zip(texts, map(all_ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+
+    def _split(self, text: str) -> list[str]:
         plain = "\0" not in text and not _space_run.search(text)
-        words = text.replace(" ", "\0 ").split("\0") if plain else _cuts.findall(text)
-        new = set(words).difference(self.known)
-        self.known.update((word, self._encode_word(word)) for word in new)
-        ids = np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32)
-        if len(self.known) > KNOWN_WORDS:
-            for word in new:
-                del self.known[word]
-        return ids
+        return text.replace(" ", "\0 ").split("\0") if plain else _cuts.findall(text)
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text is empty."""
+        waiting: list[str] = []
+        held = 0
+        for text in texts:
+            waiting.append(text or "")
+            held += len(waiting[-1])
+            if held >= CHARACTERS_AT_ONCE:
+                yield from self._encode(waiting)
+                waiting, held = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        whole = [not self.by_word or any(token in text for token in self.added) for text in texts]
+        words = [[] if w else self._split(text) for text, w in zip(texts, whole, strict=True)]
+        new = set[str]().union(*words).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        self.known.update(self._encode_words(new - again))
+        self.held += sum(map(len, new))
+        found = [
+            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if w
+            else np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32)
+            for text, own, w in zip(texts, words, whole, strict=True)]
+        if self.held > KNOWN_CHARACTERS:
+            self.older, self.known, self.held = self.known, {}, 0
+        return found
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this Python process, so that it lives as long as Spark keeps the worker."""
+    return Encoder(definition)
 
 
 def read_definition(tokenizer_file: str) -> str:
@@ -173,7 +228,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, text: str =
     store.create_dir(root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(definition.value)
+        encode = encoder(definition.value)
         dtype = np.dtype(np.uint16 if encode.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         store, root = fs.FileSystem.from_uri(folder)
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
@@ -183,10 +238,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, text: str =
             writer = SequenceWriter(sink, dtype, length)
             for batch in batches:
                 counts = []
-                for t in batch["text"]:
-                    ids = np.append(encode(t or ""), np.uint32(END))
+                for ids in encode(batch["text"]):
                     writer.add(ids)
-                    counts.append(len(ids))
+                    writer.add(END_IDS)
+                    counts.append(len(ids) + 1)
                 found.append(pa.table({"doc_id": pa.array(batch["doc_id"], pa.int64(), from_pandas=True),
                                        "n_tokens": pa.array(counts, pa.int64())}))
             writer.close()

@@ -85,7 +85,6 @@ def test_token_tables_read_back_exactly(spark, name):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     rows = [(i * 7 % 40, t, None, None, None) for i, t in enumerate(ODD_TEXTS * 4)] + [(None, None, None, None, None), (3, None, None, None, None)]
     folder = scratch_path(spark, "token-test")
     tokens.write_tokens(spark.createDataFrame(rows, DOCS), folder, tokenizer_file(name), length=64)
@@ -97,6 +96,20 @@ def test_token_tables_read_back_exactly(spark, name):
     assert found["doc_id"].dropna().is_monotonic_increasing
 
 
+def test_encoder_equals_the_library_and_forgets(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "CHARACTERS_AT_ONCE", 500)
+    monkeypatch.setattr(tokens, "KNOWN_CHARACTERS", 2000)
+    rng = np.random.default_rng(7)
+    some = [" ", "  ", "\n", "\t", "a", "B", "é", "'s", "'", "1", "²", ".", "\0", "\u00a0", "\x1c", "日", "\u0301", "x<|endoftext|>"]
+    texts = [*ODD_TEXTS, None, *("".join(rng.choice(some, 40)) for _ in range(3000)), *("日本語" * 700 + str(i) for i in range(50))]
+    encode = tokens.Encoder(tokens.read_definition(tokenizer_file("byte_bpe_50k.json")))
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert [ids.tolist() for ids in encode(texts)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sum(map(len, encode.known | encode.older)) < 10_000
+
+
 def test_single_sequences_have_masks(tmp_path):
     import pyarrow as pa
 
@@ -138,7 +151,7 @@ def test_pieces_hold_every_id(spark):
     rows = spark.createDataFrame([(1, "a b c " * 50, None, None, None), (2, None, None, None, None)], DOCS)
     pieces = packing.encoded_pieces(rows, tokenizer_file("byte_bpe_50k.json"), max_length=64).orderBy("doc_id", "piece").toPandas()
     encode = tokens.Encoder(tokens.read_definition(tokenizer_file("byte_bpe_50k.json")))
-    assert np.concatenate(pieces["ids"]).tolist() == [*encode("a b c " * 50).tolist(), 0, 0]
+    assert np.concatenate(pieces["ids"]).tolist() == [*next(encode(["a b c " * 50])).tolist(), 0, 0]
     assert (pieces["length"] == pieces["ids"].map(len)).all() and pieces["length"].max() == 64
 
 
