@@ -95,7 +95,7 @@ def fill(rows: pd.DataFrame) -> pd.DataFrame:
             best, least = kept, left
         if least <= rows["room"].iloc[0] / 1000:
             break
-    return rows.iloc[best][["doc_id", "shard"]]
+    return rows.iloc[best][["number", "doc_id", "shard"]].rename(columns={"shard": "extra"})
 
 
 def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[float, ...] = WEIGHTS,
@@ -106,7 +106,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share ``share``
     times all words; none gives more than ``most`` times its own. ``key`` holds integers;
-    rows that share an id are taken alike. Raises ValueError beyond ``MAX_SOURCES`` sources.
+    rows of a source that share an id are taken alike. Raises ValueError beyond ``MAX_SOURCES`` sources.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -138,26 +138,27 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
     drawn = spark.createDataFrame(draws, "number int, block int, room long, shard int")
     whole = drawn.where("room < 0").groupBy("number", "block").agg(F.sort_array(F.collect_list("shard")).alias("whole"))
     last = rows.join(F.broadcast(drawn.where("room >= 0")), ["number", "block"])
-    filled = last.select("number", "doc_id", "size", "at", "room", "shard").groupBy("number").applyInPandas(
-        fill, "doc_id long, shard int").groupBy("doc_id").agg(F.first("shard").alias("extra"))
+    last = last.groupBy("number", "doc_id", "at", "room", "shard").agg(F.sum("size").alias("size"))
+    filled = last.groupBy("number").applyInPandas(fill, "number int, doc_id long, extra int")
     taken = F.concat(F.coalesce("whole", F.array().cast("array<int>")),
                      F.when(F.col("extra").isNotNull(), F.array("extra")).otherwise(F.array().cast("array<int>")))
     return (
-        rows.join(F.broadcast(whole), ["number", "block"], "left").join(filled, "doc_id", "left")
+        rows.join(F.broadcast(whole), ["number", "block"], "left").join(filled, ["number", "doc_id"], "left")
         .select("doc_id", "size", "source", "source_size", "target", taken.alias("shards"))
     )
 
 
-def mix(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id", **settings) -> DataFrame:
+def mix(docs: DataFrame, shards: int, seed: int = 0, source: str = "source", key: str = "doc_id", **settings) -> DataFrame:
     """The mixed documents themselves: rows of ``docs``, repeated as drawn, shard after shard and
     in a random order inside each. Rows with a null ``key`` can't be drawn and come once.
 
     ``settings`` are those of :func:`plan_mix`.
     """
-    plan = plan_mix(docs, shards=shards, seed=seed, key=key, **settings).where("doc_id is not null and size(shards) > 0")
-    drawn = plan.groupBy("doc_id").agg(F.first("shards").alias("shards"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("doc_id"))
-    copies = rows.join(drawn, "doc_id").select("row", F.posexplode("shards").alias("copy", "shard"), "doc_id")
+    plan = plan_mix(docs, shards=shards, seed=seed, source=source, key=key, **settings).where("doc_id is not null and size(shards) > 0")
+    drawn = plan.groupBy(F.col("source").alias("from"), F.col("doc_id").alias("id")).agg(F.first("shards").alias("shards"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("doc_id"), F.col(source).alias("source"))
+    same = (F.col("doc_id") == F.col("id")) & F.col("source").eqNullSafe(F.col("from"))
+    copies = rows.join(drawn, same).select("row", F.posexplode("shards").alias("copy", "shard"), "doc_id")
     unknown = rows.where("doc_id is null").select("row", F.lit(0).alias("copy"), F.lit(0).alias("shard"), "doc_id")
     return (
         copies.unionByName(unknown).withColumn("at", F.xxhash64("doc_id", "copy", F.lit(seed)))

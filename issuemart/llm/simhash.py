@@ -96,12 +96,13 @@ def tile_links(groups: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 3,
                     radius: int = 2) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (signed 64 bits) and
-    ``component_id``, the smallest id reachable through fingerprints within ``radius`` bits.
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (signed 64 bits), ``component_id``,
+    the smallest id reachable through fingerprints within ``radius`` bits, ``group``, the
+    smallest such fingerprint, and ``text_hash``, which tells rows of one id apart.
 
     ``key`` holds integers. Texts without words share the fingerprint 0 and link like
-    others. A row with a null id keeps its fingerprint and joins the component of equal
-    fingerprints; where those all have null ids, the component is null.
+    others. Ids may repeat and link nothing by themselves. A row with a null id joins the
+    component of its fingerprint; where all ids of one are null, ``component_id`` is null.
     """
     checkpoint_dir(docs.sparkSession)
 
@@ -109,8 +110,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), prints(F.col(text)).alias("print")).checkpoint()
-    groups = rows.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node")).checkpoint()
-    roots = connected(tile_links(groups, radius))
-    named = groups.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-    return rows.join(named, "print", "left").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), prints(F.col(text)).alias("print"),
+                       F.xxhash64(text).alias("text_hash")).checkpoint()
+    prints_ = rows.groupBy(F.col("print").alias("node")).agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    roots = connected(tile_links(prints_.select("node", F.col("node").alias("print")), radius))
+    named = prints_.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).select("node", "group", "doc_id")
+    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named = named.select(F.col("node").alias("print"), "group").join(smallest, "group")
+    return rows.join(named, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id", "group", "text_hash")

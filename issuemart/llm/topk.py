@@ -30,7 +30,7 @@ PARTS = 2
 QUERIES_AT_ONCE = 1 << 15
 _CELLS = 1 << 21  # scores held at a time
 _EXACT = 2.0 ** 53
-_NONE = -np.inf
+_NONE = np.iinfo(np.int64).min  # no score
 
 
 def partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -38,8 +38,7 @@ def partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     bound = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1]
     kind = np.float64 if bound < _EXACT else np.int64
     cuts = [slice(p, None, PARTS) for p in range(PARTS)]
-    return [(queries[:, c].astype(kind) @ rows[:, c].T.astype(kind)).astype(np.float64 if kind is np.float64 else object)
-            for c in cuts]
+    return [(queries[:, c].astype(kind) @ rows[:, c].T.astype(kind)).astype(np.int64) for c in cuts]
 
 
 def local_lists(parts: list[np.ndarray], own: np.ndarray, k: int) -> np.ndarray:
@@ -99,17 +98,17 @@ def _search(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> Da
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = asked.value[0]
-        best = np.full((len(ids), k), _NONE)
+        best = np.full((len(ids), k), _NONE, np.int64)
         for batch in batches:
             for block, _, parts, own in blocks(batch):
-                both = np.concatenate([best[block], local_lists(parts, own, k)], axis=1).astype(np.float64)
+                both = np.concatenate([best[block], local_lists(parts, own, k)], axis=1)
                 best[block] = np.sort(both, axis=1)[:, -k:]
         yield pd.DataFrame({"query": np.arange(len(ids)), "scores": list(best)})
 
-    lists = rows.mapInPandas(gather, "query int, scores array<double>")
+    lists = rows.mapInPandas(gather, "query int, scores array<long>")
     kth = F.sort_array(F.flatten(F.collect_list("scores")), asc=False)[k - 1]
     cutoffs = lists.groupBy("query").agg(kth.alias("cutoff")).toPandas()
-    cutoff = np.full(len(ids), _NONE)
+    cutoff = np.full(len(ids), _NONE, np.int64)
     cutoff[cutoffs["query"]] = cutoffs["cutoff"]
     safe = spark.sparkContext.broadcast(cutoff)
 
@@ -119,12 +118,12 @@ def _search(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> Da
         for batch in batches:
             for block, mine, parts, own in blocks(batch):
                 least = safe.value[block, None]
-                enough = ~own & np.logical_or.reduce([p * PARTS >= least for p in parts])
+                enough = ~own & np.logical_or.reduce([p >= least // PARTS for p in parts])
                 q, r = np.nonzero(enough)
                 score = sum(p[q, r] for p in parts)
                 kept = score >= least[q, 0]
                 held.append(pd.DataFrame({"query_id": ids[block][q[kept]], "vec_id": mine[r[kept]],
-                                          "score": score[kept].astype(np.int64)}))
+                                          "score": score[kept]}))
             held = [first_of_each(pd.concat(held), k)]
         yield from held
 

@@ -23,11 +23,11 @@ def test_components_of_chains_and_stars(spark):
     assert links.connected(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
-@pytest.mark.parametrize("scale", [1, 1 << 28])
-def test_top_matches_are_exact(spark, scale, monkeypatch):
+@pytest.mark.parametrize(("scale", "most"), [(1, 3), (1 << 28, 3), (1, 1 << 29)])
+def test_top_matches_are_exact(spark, scale, most, monkeypatch):
     monkeypatch.setattr(topk, "QUERIES_AT_ONCE", 4)
     rng = np.random.default_rng(2)
-    rows = [(i, (rng.integers(-3, 4, rng.integers(4, 7)) * scale).tolist()) for i in range(60)] + [(3, [scale] * 6)]
+    rows = [(i, (rng.integers(-most, most + 1, rng.integers(4, 7)) * scale).tolist()) for i in range(60)] + [(3, [scale] * 6)]
     frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = topk.top_matches(frame, frame.where("vec_id % 6 = 0"), k=5)
     expected = []
@@ -184,6 +184,17 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.plan_mix(docs.where("false")).collect() == []
 
 
+def test_documents_that_share_ids_are_not_taken_too_often(spark):
+    rows = [(i % 40, "w " * (5 + i % 50), "abc"[i // 100], "x", str(i)) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plan = mixing.plan_mix(docs, shards=4).toPandas()
+    assert plan["shards"].map(len).max() <= 2 and len(plan) == len(rows)
+    words = plan.assign(taken=plan["shards"].map(len) * plan["size"]).groupby("source")[["taken", "target"]].agg({"taken": "sum", "target": "first"})
+    assert (abs(words["taken"] - words["target"]) <= 100).all()
+    mixed = mixing.mix(docs, shards=4).groupBy("shard").count().toPandas()
+    assert mixed["count"].max() <= 2 and mixed["count"].sum() == plan["shards"].map(len).sum()
+
+
 def test_targets_stop_at_the_limit():
     found = mixing.targets(np.array([10, 100, 0, 50]), np.array([3.0, 1.0, 2.0, 3.0]), 240.0, 2.0)
     assert found.tolist() == [20.0, 120.0, 0.0, 100.0]

@@ -54,6 +54,29 @@ def test_pipeline_keeps_what_counts_as_good(spark, monkeypatch):
     assert [r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, docs, "").collect()] == [2, 3]
 
 
+def test_pipeline_keeps_one_of_each_group_though_ids_repeat(spark):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"{w}{x}" for x in rng.integers(0, 10_000, 80)) for w in "abcdef"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (3, texts[0]), (1, texts[0]), (None, texts[4]),
+            (None, texts[5]), (None, texts[5]), (4, texts[4] + " "), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, None, "", "") for i, t in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted(
+        [(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (4, texts[4] + " "), (0, texts[5]), (5, "")])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.where("false"), "").collect() == []
+
+
+def test_pipeline_drops_texts_without_a_language_and_repeats_small_sources(spark):
+    english, german = "the cat sat on the mat with them", "der hund und die katze sind nicht hier"
+    rows = [(i, (english, german)[i % 2] * (1 + i % 3), ("en", "de")[i % 2], None, None) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (50, "1 2 3", "en", None, None), (51, None, "en", None, None)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(40))
+    mixed = corpus_pipeline.mix_sources(spark, docs.withColumn("source", F.lit("s")), "")
+    assert mixed.groupBy("doc_id").count().where("count > 2").isEmpty() and mixed.count() > docs.count()
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
