@@ -32,13 +32,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row of it."""
-    groups = simhash.near_duplicates(docs, shingle=SIMHASH_WORDS, radius=SIMHASH_BITS).checkpoint()
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept.select(docs.columns)
-    once = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return once.unionByName(kept.where("doc_id is null")).select(docs.columns)
+    """Keep one row of each group of near duplicates: the smallest id's, then by text.
+
+    Ids may repeat, so a row is told by its id and a hash of its text.
+    """
+    found = simhash.near_duplicates(docs, shingle=SIMHASH_WORDS, radius=SIMHASH_BITS).checkpoint()
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = found.groupBy("group").agg(F.min(row).alias("first"))
+    others = found.join(first, "group").where(row != F.col("first")).select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    kept = docs.join(others, same, "left_anti")
+    if found.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return kept
+    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
