@@ -3,8 +3,9 @@
 The pages of one host are merged into a tree of element paths. A text node is important if
 its texts differ from page to page, a container if its layout does; a branch weighs its own
 layout against the importance of what it holds. Branches that stay the same all over a site
-are removed from each of its pages, and so are single texts found on too many of them. Copies
-of a page, say under other query strings, count once.
+are removed from each of its pages, and so are single texts found on nearly all of them. A
+marked article loses only such texts, and headings stay with what is below them. Copies of a
+page, say under other query strings, count once.
 
 Menus, footers, forms, comments and the like declare themselves and go whatever their
 importance, unless they are wrapped around the main text. Where a site has too few pages to judge, a marked article stays whole and text
@@ -33,7 +34,7 @@ MIN_PAGES = 8  # of a host with a node, before the node is judged
 LEAST_IMPORTANCE = 0.3
 LAYOUT_WEIGHT = 0.1  # of a container's layout for each child it has, against the children's importance
 MAX_BROADCAST_BRANCHES = 50_000
-VALUES = r"/(td|th|li|dd|dt)(\.[^/]*)?$"  # their texts recur by chance, so only all of them together are judged
+COMMON = 0.9  # of a site's pages, from which on a text of its own says nothing
 NODES = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("feature", pa.int64())]))
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +60,8 @@ OWN_PROSE = set("ad ads advert adverts advertisement advertising alert comment c
                 "cookies disqus newsletter notice notices promo promoted related replies reply respond sponsor sponsored".split())
 
 _names = re.compile(r"[^\W\d_]+")
+_heading = re.compile(r"/h([1-6])(\.[^/]*)?$")
+_values = re.compile(r"/(td|th|li|dd|dt)(\.[^/]*)?$")  # their texts recur by chance, so they go only with their branch
 
 
 def text_hash(text: str) -> int:
@@ -209,12 +212,26 @@ def parse(html: str | None) -> PageParser:
 
 
 def main_text(html: str | None, removed: list[str], important: list[str]) -> str:
-    """Text of a page without furniture and the ``removed`` branches. If the page marks an article,
-    text outside it stays only in the ``important`` elements."""
+    """Text of a page without furniture and the ``removed`` branches and texts. If the page marks an
+    article, text outside it stays only in the ``important`` elements, and a branch inside it loses
+    only the texts that are removed themselves, but no heading with text left below it."""
     blocks = parse(html).blocks
     marked, gone, kept = any(b.article for b in blocks), set(removed), set(important)
-    return " ".join(b.text for b in blocks if (b.article or not marked or b.path in kept)
-                    and gone.isdisjoint(accumulate(b.leaf.split("/"), "{}/{}".format)))
+    found = []
+    below = [False] * 7  # whether text follows before the next heading of that level or a higher one
+    for b in reversed(blocks):
+        common = b.leaf in gone
+        branch = not gone.isdisjoint(accumulate(b.path.split("/"), "{}/{}".format))
+        stays = not (common and not _values.search(b.path)) and (not branch or (b.article and not common))
+        heading = _heading.search(b.path)
+        level = int(heading[1]) if heading else 7
+        stays = (b.article or not marked or b.path in kept) and (stays or (b.article and level < 7 and below[level]))
+        if stays:
+            found.append(b.text)
+            below[:level] = [True] * level
+        if heading:
+            below[level:] = [False] * (7 - level)
+    return " ".join(reversed(found))
 
 
 def host(url: str) -> Column:
@@ -282,10 +299,9 @@ def judged_branches(pages: DataFrame, html: str = "html", url: str = "url") -> D
         "host", "path", "m", "outside", (1 - F.col("text_ln") / F.log("m")).alias("texts"),
         (1 - F.col("layout_nln") / F.col("m") / F.log("m")).alias("layout"))
     branches = judged.groupBy("host").applyInPandas(judge, "host string, branch string, removed boolean")
+    sites = judged.groupBy("host").agg(F.max("m").alias("pages"))
     common = (
-        counts.where(text & ~F.col("path").rlike(VALUES) & (F.col("n") >= MIN_PAGES ** (1 - LEAST_IMPORTANCE)))
-        .join(judged.select("host", "path", "m"), ["host", "path"])
-        .where(1 - F.log("n") / F.log("m") < LEAST_IMPORTANCE)
+        counts.where(text & (F.col("n") >= COMMON * MIN_PAGES)).join(sites, "host").where(F.col("n") >= COMMON * F.col("pages"))
         .select("host", F.concat("path", F.lit("/#"), F.col("feature").cast("string")).alias("branch"), F.lit(True).alias("removed"))
     )
     return branches.unionByName(common.distinct())

@@ -140,6 +140,15 @@ def test_articles_are_judged_by_their_site(spark):
     assert found[20] == "News n20x Text n20x Prices may change yes n20x We ship"
 
 
+def test_headings_that_recur_on_a_site_stay_with_their_text(spark):
+    page = "<body><article><h1>Dish n{0}x</h1>{1}<h2>Method</h2><p>Stir n{0}x<h2>Newsletter</h2><p>Sign up today</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<h2>Ingredients</h2><p>Salt n%dx" % i if i % 3 == 0 else "")) for i in range(60)]
+    found = {r["row"]["page_id"]: r["text"] for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(60):
+        salt = f"Ingredients Salt n{i}x " if i % 3 == 0 else ""
+        assert found[i] == f"Dish n{i}x {salt}Method Stir n{i}x"
+
+
 def test_wrappers_of_the_main_text_are_no_furniture():
     def text(page: str) -> str:
         return html.main_text(page, [], [])
