@@ -46,3 +46,29 @@ def with_neighbours(df: DataFrame, key: str, order: str, carry: list[str],
         *[prev[c].alias("prev_" + c) for c in carry],
         (first_in_chunk & F.col("_first_chunk")).alias("is_first"),
     )
+
+
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str,
+               carry: list[str], chunk: str = "day") -> DataFrame:
+    """Add ``valid_from`` and the ``carry`` columns of the version valid at each event's time.
+
+    That is the version of the same ``key`` with the latest ``valid_from`` (non-null) not
+    after ``at``; all are null where there is none. Events and versions are merged in time
+    order inside each (key, chunk) only; what was valid before a chunk comes from a summary
+    with one row per (key, chunk). So a key with a large share of all events is shared out.
+    """
+    version = F.struct(valid_from, *carry)
+    usable = F.col(key).isNotNull() & F.col(at).isNotNull()
+    rows = events.where(usable).select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct("*").alias("_event"))
+    known = versions.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(valid_from).alias("_at"), version.alias("_version"))
+    both = rows.unionByName(known, allowMissingColumns=True).withColumn("_chunk", F.date_trunc(chunk, "_at"))
+    # Versions come before events of the same time.
+    inside = Window.partitionBy("_key", "_chunk").orderBy("_at", F.col("_event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    local = both.withColumn("_local", F.last("_version", ignorenulls=True).over(inside)).where("_event is not null")
+    chunks = both.groupBy("_key", "_chunk").agg(F.max_by("_version", F.when(F.col("_version").isNotNull(), F.col("_at"))).alias("_latest"))
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = chunks.select("_key", "_chunk", F.last("_latest", ignorenulls=True).over(before).alias("_earlier"))
+    found = local.join(earlier, ["_key", "_chunk"]).select("_event.*", F.coalesce("_local", "_earlier").alias("_found"))
+    missing = events.where(~usable).withColumn("_found", F.lit(None).cast(found.schema["_found"].dataType))
+    return found.unionByName(missing).select(*events.columns, "_found.*")

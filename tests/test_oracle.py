@@ -12,6 +12,7 @@ from issuemart.plans import incremental as INC
 from issuemart.plans import issues as I
 from issuemart.plans import marts as M
 from issuemart.plans import quality as QC
+from issuemart.plans import versions as V
 
 CASES = {
     "latest_issue_records": (I.latest_issue_records, I.LATEST_ISSUE_RECORDS_SQL),
@@ -78,6 +79,10 @@ CASES = {
 
 CASES.update({
     "unpack_issue_files": (FI.unpack_issue_files, FI.UNPACK_ISSUE_FILES_SQL),
+    "versioned_issue_store": (V.versioned_issue_store, V.VERSIONED_ISSUE_STORE_SQL),
+    "monthly_open_issue_snapshot": (V.monthly_open_issue_snapshot, V.MONTHLY_OPEN_ISSUE_SNAPSHOT_SQL),
+    "events_with_issue_state": (V.events_with_issue_state, V.EVENTS_WITH_ISSUE_STATE_SQL),
+    "time_to_close_curves": (V.time_to_close_curves, V.TIME_TO_CLOSE_CURVES_SQL),
     "incremental_extract": (INC.incremental_extract, INC.INCREMENTAL_EXTRACT_SQL),
     "upsert_issue_current": (INC.upsert_issue_current, INC.UPSERT_ISSUE_CURRENT_SQL),
     "incremental_issue_merge": (INC.incremental_issue_merge, INC.INCREMENTAL_ISSUE_MERGE_SQL),
