@@ -29,6 +29,7 @@ class BucketTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = BUCKETS) -> None:
         self.spark, self.path, self.key = spark, path, key
+        self._manifests: dict[str, dict] = {}  # as read; they never change
         found = self.versions()
         self.buckets = found[-1]["count"] if found else buckets
 
@@ -44,13 +45,13 @@ class BucketTable:
         ``count`` of buckets and ``buckets`` (the folder of each that has rows)."""
         jvm = self.spark.sparkContext._jvm
         path, fs, names = self._files("versions")
-        found = []
+        names = [name for name in names if name.endswith(".json")]
         for name in names:
-            if name.endswith(".json"):
+            if name not in self._manifests:
                 stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, name))
-                found.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+                self._manifests[name] = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
                 stream.close()
-        return found
+        return [self._manifests[name] for name in names]
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")

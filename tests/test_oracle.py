@@ -12,6 +12,7 @@ from issuemart.plans import incremental as INC
 from issuemart.plans import issues as I
 from issuemart.plans import marts as M
 from issuemart.plans import quality as QC
+from issuemart.plans import refresh as R
 from issuemart.plans import versions as V
 
 CASES = {
@@ -79,6 +80,7 @@ CASES = {
 
 CASES.update({
     "unpack_issue_files": (FI.unpack_issue_files, FI.UNPACK_ISSUE_FILES_SQL),
+    "incremental_mart_refresh": (R.incremental_mart_refresh, R.INCREMENTAL_MART_REFRESH_SQL),
     "versioned_issue_store": (V.versioned_issue_store, V.VERSIONED_ISSUE_STORE_SQL),
     "monthly_open_issue_snapshot": (V.monthly_open_issue_snapshot, V.MONTHLY_OPEN_ISSUE_SNAPSHOT_SQL),
     "events_with_issue_state": (V.events_with_issue_state, V.EVENTS_WITH_ISSUE_STATE_SQL),
