@@ -12,10 +12,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from issuemart.functions.timestamps import normalize_timestamp
+from issuemart.operators.modeling import latest_per_key
 from issuemart.plans import files as FI
 from issuemart.sources import documents as D
+from issuemart.sources.tables import read_table
 from issuemart.streaming import audit as SA
 from issuemart.streaming import files as SF
+from issuemart.streaming import risks as SR
 
 
 def _doc(n_issues: int, tag: str) -> str:
@@ -171,3 +175,44 @@ def test_hourly_volume_drops_only_late_rows_however_files_are_grouped(spark, scr
         out = SA.stream_hourly_volume(spark, landing, work + "/out", work + "/checkpoint", max_files=grouped)
         got = {(r["window_start"], r["n"]) for r in out.collect()}
         assert got == {(base, 2), (base + dt.timedelta(hours=1), 1), (base + dt.timedelta(hours=2), 1)}
+
+
+def _risk(exported, issues):
+    rows = [{"Id": i, "Type": t, "issueStatus": {"Status": s}, "RaisedAtTimestamp": "2025-01-01", "DateIdentified": "2025-01-02", "Title": title}
+            for i, t, s, title in issues]
+    return json.dumps({"exported_at": exported, "issues": rows})
+
+
+def test_open_risk_events_after_every_batch(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    steps = [
+        (_risk("2025-02-01", [("a", "risk_event", "open", "1"), ("b", "risk_event", None, "1"), ("c", "issue", "open", "1")]), {"a": "1", "b": "1"}),
+        (_risk("2025-03-01", [("a", "risk_event", "closed", "2"), ("c", "risk_event", "open", "2")]), {"b": "1", "c": "2"}),
+        (_risk("2025-01-01", [("a", "risk_event", "open", "0"), ("c", "issue", "open", "0")]), {"b": "1", "c": "2"}),  # older, lands later
+        ("broken {", {"b": "1", "c": "2"}),
+        (_risk("2025-02-01", [("b", "risk_event", "open", "Z"), ("b", "risk_event", "open", "0")]), {"b": "0", "c": "2"}),  # same time, greater text
+        (_risk("2025-04-01", [("b", "incident", "open", "3"), ("c", "risk_event", "open", "3")]), {"c": "3"}),
+        (_risk("2025-02-01", [("a", "risk_event", "open", "1")]), {"c": "3"}),
+    ]
+    assert steps[4][0] > steps[0][0]
+    for n, (payload, expected) in enumerate(steps):
+        _land(landing, [(f"f{n}.json", payload)], n)
+        found = SR.stream_open_risk_events(spark, landing, out, ckpt)
+        assert {r["NaturalKey"]: r["Title"] for r in found.collect()} == expected
+    again = spark.read.schema(SF.LANDED_FILE).json(landing + "/landing-0005.json")
+    SR.apply_batch(spark, again, out, 5)  # replayed after a failure
+    assert [r["NaturalKey"] for r in SR.open_risk_events(spark, out).collect()] == ["c"]
+
+
+def test_open_risk_events_equal_one_pass_over_all_files(spark, sf001, scratch):
+    files = read_table(spark, sf001, FI.FILES)
+    parts = F.pmod(F.xxhash64("file_name", "landed_at"), F.lit(4))
+    for n in (2, 0, 3, 1):
+        SR.apply_batch(spark, files.where(parts == n), scratch, n)
+    docs = D.classify_documents(D.distinct_documents(files)).where("valid")
+    order = F.struct(normalize_timestamp(F.get_json_object("payload", "$.exported_at")), "payload").alias("order")
+    elements = D.typed_issues(D.issue_elements(docs.select("payload", order), ["order"]))
+    current = latest_per_key(elements.withColumn("order", F.struct("order", "position")), "Id", "order")
+    expected = FI.I.issue_facts(current).where("Type = 'risk_event' and IsOpen").select(SR.OUTPUT)
+    found = SR.open_risk_events(spark, scratch)
+    assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
