@@ -74,12 +74,12 @@ def leaves(tree: list[Split], vectors: np.ndarray) -> Iterator[tuple[np.ndarray,
             waiting += [(split.children[0], inside[value <= split.high]), (split.children[1], inside[value >= split.low])]
 
 
-def compare_leaf(rows: pd.DataFrame, leaf: int, threshold: float) -> pd.DataFrame:
+def compare_leaf(rows: pd.DataFrame, leaf: int, threshold: float, width: int) -> pd.DataFrame:
     """Links of one leaf, or of two blocks of it: per linked node the number of other vectors
     linked to it and the smallest node of its group. Pairs of an earlier leaf don't count."""
     rows = rows.sort_values("node")
     nodes, copies, part = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["part"].to_numpy()
-    vectors = np.stack(rows["unit"].to_numpy())
+    vectors = _unit(as_matrix(rows["v"], width))
     known = np.full((len(rows), rows["leaves"].map(len).max()), -1)
     for i, own in enumerate(rows["leaves"]):
         known[i, :len(own)] = own
@@ -139,18 +139,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vector:
         n_leaves = -min(c for s in forest[-1] for c in s.children)
     shared = spark.sparkContext.broadcast(forest)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            unit = _unit(as_matrix(batch["v"], width))
-            own: list[list[int]] = [[] for _ in unit]
-            for tree in shared.value:
-                for inside, leaf in leaves(tree, unit):
-                    for i in inside:
-                        own[i].append(leaf)
-            yield pd.DataFrame({"node": batch["node"], "copies": batch["copies"], "unit": list(unit), "leaves": own})
-
-    placed = distinct.select("node", "copies", "v").mapInPandas(
-        assign, "node long, copies long, unit array<double>, leaves array<int>").checkpoint()
+    @F.pandas_udf("array<int>")
+    def leaves_of(column: pd.Series) -> pd.Series:
+        unit = _unit(as_matrix(column, width))
+        own: list[list[int]] = [[] for _ in unit]
+        for tree in shared.value:
+            for inside, leaf in leaves(tree, unit):
+                for i in inside:
+                    own[i].append(leaf)
+        return pd.Series(own, dtype=object)
+
+    placed = distinct.select("node", "copies", "v", leaves_of("v").alias("leaves")).checkpoint()
     sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > BLOCK)
     large = {r["leaf"]: -(-r["count"] // BLOCK) for r in sizes.collect()}  # at most one row for each leaf of the forest
     blocks = F.lit(1)
@@ -161,7 +160,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vector:
         .withColumn("blocks", blocks)
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-        .select("node", "copies", "unit", "leaves", "leaf", "part",
+        .select("node", "copies", "v", "leaves", "leaf", "part",
                 F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
     )
 
@@ -169,7 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vector:
         leaf, p, q = keys
         if p != q and rows["part"].nunique() < 2:
             return pd.DataFrame({"node": [], "links": [], "root": []})
-        return compare_leaf(rows, leaf, threshold)
+        return compare_leaf(rows, leaf, threshold, width)
 
     links = dealt.groupBy("leaf", "p", "q").applyInPandas(compare, "node long, links long, root long").checkpoint()
     roots = connected(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -135,4 +135,5 @@ def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = resampling.score(docs, read_table(spark, tables_dir, "benchmark"))
     scored = scored.select(F.struct("row.doc_id").alias("row"), "n_words", "n_features", "weight", "score")
-    return resampling.rank(scored).select("row.doc_id", "n_features", "weight", "score", "rank")
+    checkpoint_dir(spark)
+    return resampling.rank(scored.checkpoint()).select("row.doc_id", "n_features", "weight", "score", "rank")
