@@ -3,7 +3,7 @@
 A load reads only rows that arrived after the stored mark, writes its results, and only
 then stores the next mark, so a failed run leaves the mark where it was and the next run
 picks the same rows up again. Marks are written to a new table folder per run instead of
-overwriting the table they were read from.
+overwriting the table they were read from; merged tables lie in buckets.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from issuemart.plans import audit as U
 from issuemart.plans import issues as I
 from issuemart.plans import sqlparts as Q
 from issuemart.session import pin_utc, scratch_path
+from issuemart.sources.buckets import BucketTable
 from issuemart.sources.schemas import FLAT_ISSUE_COLUMNS
 from issuemart.sources.sinks import overwrite_partitions, write_parquet_table
 from issuemart.sources.tables import read_table
@@ -160,26 +161,37 @@ def replaced_keys(stored: DataFrame, merged: DataFrame, key: str = "IssueId", ve
     ).select(key)
 
 
-def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CURRENT, raw=True).select(*MERGED_COLUMNS)
+def current_store(spark: SparkSession, tables_dir: str, path: str) -> BucketTable:
+    """The bucketed issue state under ``path``; a new one takes over the plain stored table."""
+    store = BucketTable(spark, path, "IssueId")
+    if not store.versions():
+        stored = read_table(spark, tables_dir, CURRENT, raw=True).select(*MERGED_COLUMNS)
+        store.replace(stored, stored, "take over")
+    return store
+
+
+def merge_into(store: BucketTable, updates: DataFrame, load: str) -> None:
+    """Merge updates by version into the buckets that hold their keys (see merge_latest)."""
+    store.rewrite(updates, lambda stored: merge_latest(stored, updates), load)
 
 
 def upsert_issue_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          stored_owners_path: str | None = None) -> DataFrame:
     """Upsert the latest delivery of every issue into the stored flat issue state.
 
-    The merged table is written to a new folder (never over the table it was read
-    from), and the owner child rows of replaced issues are swapped as a set in a new
-    owner table (``stored_owners_path`` names the previous one; none means empty).
+    The state lies in a bucketed table below ``out_dir``, of which only the buckets with
+    delivered issues are rewritten. The owner child rows of replaced issues are swapped as
+    a set in a new owner table (``stored_owners_path`` names the previous one; none means empty).
     """
     pin_utc(spark)
     out = out_dir or scratch_path(spark, "upsert")
     records = read_table(spark, tables_dir, I.RECORDS, raw=True)
     latest = I.current_records(records.select("Id", *I.FLAT_SOURCE_FIELDS, "owners", "received_at"))
     updates = flat_deliveries(latest)
-    stored = _stored_current(spark, tables_dir)
-    merged_path = write_parquet_table(merge_latest(stored, updates), out + "/" + CURRENT)
-    merged = spark.read.parquet(merged_path)
+    store = current_store(spark, tables_dir, out + "/" + CURRENT)
+    stored = store.read()
+    merge_into(store, updates, f"upsert {len(store.versions())}")
+    merged = store.read()
     replaced = replaced_keys(stored, merged)
     new_owners = I.src_owners_from(latest)
     stored_owners = (
@@ -213,7 +225,8 @@ def incremental_issue_merge(spark: SparkSession, tables_dir: str, out_dir: str |
 
     Steps: land the delta untouched (partitioned by this run), quarantine delta rows
     without an Id, validate Id uniqueness and the required CreatedAt and Title, merge
-    into a new folder, and only then store the advanced mark. Returns the merged table.
+    into the buckets that hold delivered issues (``out_dir`` may have them from earlier
+    runs), and only then store the advanced mark. Returns the merged table.
     """
     pin_utc(spark)
     out = out_dir or scratch_path(spark, "merge")
@@ -231,10 +244,11 @@ def incremental_issue_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     delta = flat_deliveries(landed.where(F.col("Id").isNotNull()))
     latest = latest_per_key(delta, "IssueId", "LoadedAt")
     write_parquet_table(validation_report(delta, latest), out + "/validation")
-    merged_path = write_parquet_table(merge_latest(_stored_current(spark, tables_dir), latest), out + "/" + CURRENT)
+    store = current_store(spark, tables_dir, out + "/" + CURRENT)
     next_mark = landed.agg(F.max("received_at").alias("mark_at"))
+    merge_into(store, latest, f"after {mark} up to {next_mark.first()[0]}")
     store_marks(advanced_marks(marks, I.RECORDS, next_mark, run_id), out + "/" + MARKS)
-    merged = spark.read.parquet(merged_path)
+    merged = store.read()
     return merged.select(*MERGED_COLUMNS[:-1], F.col("LoadedAt").cast("timestamp"))
 
 

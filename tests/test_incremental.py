@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from issuemart.plans import incremental as INC
+from issuemart.sources.buckets import BucketTable
 from issuemart.sources.tables import read_table
 
 def _flat(spark, rows):
@@ -87,3 +88,15 @@ def test_audit_load_rerun_replaces_only_its_dates(spark, sf001, scratch):
     again = INC.audit_log_incremental_load(spark, sf001, out_dir=scratch)
     assert again.count() == n
     assert again.select("event_seq").distinct().count() == n
+
+
+def test_merges_rewrite_only_the_buckets_of_new_deliveries(spark, sf001, scratch):
+    INC.incremental_issue_merge(spark, sf001, out_dir=scratch)
+    store = BucketTable(spark, os.path.join(scratch, INC.CURRENT), "IssueId")
+    before = store.read()
+    update = before.limit(1).withColumns({"LoadedAt": F.lit("2100-01-01").cast(before.schema["LoadedAt"].dataType), "Title": F.lit("new")})
+    update = update.checkpoint()
+    INC.merge_into(store, update, "one issue")
+    old, new = store.versions()[-2:]
+    assert sum(old["buckets"][b] != new["buckets"][b] for b in old["buckets"]) == 1
+    assert store.read().exceptAll(before).collect() == update.collect() and store.read().count() == before.count()
