@@ -16,12 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemart.llm.tokens import END, encoder, read_definition
+from issuemart.llm.tokens import END_IDS, encoder, read_definition
 
 MAX_LENGTH = 4096
 BUCKETS = 16
 BUDGET = 1 << 16  # tokens of a batch, padding included
 TEXTS_AT_ONCE = 256
+IDS_AT_ONCE = 1 << 19
 
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -90,24 +91,33 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
     ``doc_id``, ``piece`` from 0, ``length``, ``ids``. A null text has only the end id."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
+    def pieces(doc_ids: pa.Array, sizes: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
+        """The pieces of some documents, whose ids follow each other."""
+        counts = -(-np.array(sizes) // max_length)
+        row = np.repeat(np.arange(len(sizes)), counts)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        length = np.minimum(max_length, np.array(sizes)[row] - piece * max_length)
+        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        return pa.record_batch({
+            "doc_id": doc_ids.take(pa.array(row)),
+            "piece": pa.array(piece, pa.int32()),
+            "length": pa.array(length, pa.int32()),
+            "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32)),
+        })
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                found = [np.append(ids, np.uint32(END)) for ids in encode(part.column("text").to_pylist())]
-                sizes = np.array([len(ids) for ids in found])
-                counts = -(-sizes // max_length)
-                row = np.repeat(np.arange(len(found)), counts)
-                piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                length = np.minimum(max_length, sizes[row] - piece * max_length)
-                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id").take(pa.array(row)),
-                    "piece": pa.array(piece, pa.int32()),
-                    "length": pa.array(length, pa.int32()),
-                    "ids": pa.ListArray.from_arrays(offsets, np.concatenate(found).astype(np.int32)),
-                })
+            texts = batch.column("text")
+            some = (t for at in range(0, len(batch), TEXTS_AT_ONCE) for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist())
+            at, total, sizes, held = 0, 0, [], []
+            for ids in encode(some):
+                sizes.append(len(ids) + 1)
+                held += [ids, END_IDS]
+                total += len(ids)
+                if total >= IDS_AT_ONCE or at + len(sizes) == len(batch):
+                    yield pieces(batch.column("doc_id").slice(at, len(sizes)), sizes, held)
+                    at, total, sizes, held = at + len(sizes), 0, [], []
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, length int, ids array<int>")
