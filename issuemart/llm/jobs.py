@@ -93,10 +93,8 @@ def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its padded length, batch and slot."""
-    pieces = packing.encoded_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file())
-    stored = scratch_path(spark, "pieces")
-    pieces.withColumnRenamed("length", "n_tokens").write.option("compression", "lz4").parquet(stored)
-    return packing.pack(spark.read.parquet(stored), length="n_tokens").select("row.*", "bucket_length", "batch", "slot")
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.packed_documents(docs, tokenizer_file(), scratch_path(spark, "pieces")).withColumnRenamed("length", "n_tokens")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from issuemart.llm.tokens import END_IDS, encoder, read_definition
 
@@ -88,7 +90,8 @@ def pack(sequences: DataFrame, length: str = "length", buckets: int = BUCKETS, b
 def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id",
                    max_length: int = MAX_LENGTH) -> DataFrame:
     """Token ids of every whole text and an end id, in pieces of at most ``max_length``:
-    ``doc_id``, ``piece`` from 0, ``length``, ``ids``. A null text has only the end id."""
+    ``doc_id``, ``piece`` from 0, ``length``, ``ids``. A null text has only the end id. Ids are
+    bytes (see :func:`token_ids`), which Spark stores far faster than arrays."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def pieces(doc_ids: pa.Array, sizes: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -97,12 +100,13 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
         row = np.repeat(np.arange(len(sizes)), counts)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         length = np.minimum(max_length, np.array(sizes)[row] - piece * max_length)
-        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        ends = 4 * np.cumsum(length)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
         return pa.record_batch({
             "doc_id": doc_ids.take(pa.array(row)),
             "piece": pa.array(piece, pa.int32()),
             "length": pa.array(length, pa.int32()),
-            "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32)),
+            "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(ids))]),
         })
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,4 +124,22 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
                     at, total, sizes, held = at + len(sizes), 0, [], []
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, length int, ids array<int>")
+    return rows.mapInArrow(cut, "doc_id long, piece int, length int, ids binary")
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def token_ids(column: pa.Array) -> pa.Array:
+    """Ids stored as little-endian 32-bit integers, as an array."""
+    offsets = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False) // 4)])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(column.to_pylist()), "<i4"))
+
+
+def packed_documents(docs: DataFrame, tokenizer_file: str, stored: str, **settings) -> DataFrame:
+    """The pieces of all documents with ``bucket_length``, ``batch`` and ``slot``; their ids are arrays.
+
+    Texts are encoded once, into the new folder ``stored``. ``settings`` are those of :func:`pack`.
+    """
+    encoded_pieces(docs, tokenizer_file).write.option("compression", "lz4").parquet(stored)
+    packed = pack(docs.sparkSession.read.parquet(stored), **settings)
+    return packed.select("row.doc_id", "row.piece", "row.length", token_ids("row.ids").alias("ids"),
+                         "bucket_length", "batch", "slot")

@@ -149,7 +149,8 @@ def test_batches_fit_the_budget(spark):
 
 def test_pieces_hold_every_id(spark):
     rows = spark.createDataFrame([(1, "a b c " * 50, None, None, None), (2, None, None, None, None)], DOCS)
-    pieces = packing.encoded_pieces(rows, tokenizer_file("byte_bpe_50k.json"), max_length=64).orderBy("doc_id", "piece").toPandas()
+    pieces = packing.encoded_pieces(rows, tokenizer_file("byte_bpe_50k.json"), max_length=64)
+    pieces = pieces.withColumn("ids", packing.token_ids("ids")).orderBy("doc_id", "piece").toPandas()
     encode = tokens.Encoder(tokens.read_definition(tokenizer_file("byte_bpe_50k.json")))
     assert np.concatenate(pieces["ids"]).tolist() == [*next(encode(["a b c " * 50])).tolist(), 0, 0]
     assert (pieces["length"] == pieces["ids"].map(len)).all() and pieces["length"].max() == 64
@@ -160,7 +161,7 @@ def test_packed_documents_hold_their_ids(spark, scratch, monkeypatch):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(ODD_TEXTS)], DOCS)
     docs.write.parquet(os.path.join(scratch, "documents.parquet"))
     found = {(r["doc_id"], r["piece"]): r["ids"] for r in jobs.pack_documents(spark, scratch).collect()}
-    pieces = packing.encoded_pieces(docs, jobs.tokenizer_file()).collect()
+    pieces = packing.encoded_pieces(docs, jobs.tokenizer_file()).withColumn("ids", packing.token_ids("ids")).collect()
     assert found == {(r["doc_id"], r["piece"]): r["ids"] for r in pieces}
 
 
