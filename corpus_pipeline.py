@@ -54,9 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids in pieces, each with its padded length, batch and slot; batches lie together."""
-    stored = scratch_path(spark, "pieces")
-    packing.encoded_pieces(docs, tokenizer_file()).write.option("compression", "zstd").parquet(stored)
-    packed = packing.pack(spark.read.parquet(stored)).select("row.*", "bucket_length", "batch", "slot")
+    packed = packing.packed_documents(docs, tokenizer_file(), scratch_path(spark, "pieces"))
     return packed.sortWithinPartitions("batch", "slot")
 
 
