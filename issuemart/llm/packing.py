@@ -91,7 +91,8 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
                    max_length: int = MAX_LENGTH) -> DataFrame:
     """Token ids of every whole text and an end id, in pieces of at most ``max_length``:
     ``doc_id``, ``piece`` from 0, ``length``, ``ids``. A null text has only the end id. Ids are
-    bytes (see :func:`token_ids`), which Spark stores far faster than arrays."""
+    little-endian 32-bit integers in bytes, as training code maps them and Spark stores them
+    fastest; :func:`token_ids` makes them arrays."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def pieces(doc_ids: pa.Array, sizes: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -135,11 +136,10 @@ def token_ids(column: pa.Array) -> pa.Array:
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, stored: str, **settings) -> DataFrame:
-    """The pieces of all documents with ``bucket_length``, ``batch`` and ``slot``; their ids are arrays.
+    """The pieces of all documents with ``bucket_length``, ``batch`` and ``slot``.
 
     Texts are encoded once, into the new folder ``stored``. ``settings`` are those of :func:`pack`.
     """
     encoded_pieces(docs, tokenizer_file).write.option("compression", "lz4").parquet(stored)
     packed = pack(docs.sparkSession.read.parquet(stored), **settings)
-    return packed.select("row.doc_id", "row.piece", "row.length", token_ids("row.ids").alias("ids"),
-                         "bucket_length", "batch", "slot")
+    return packed.select("row.*", "bucket_length", "batch", "slot")
