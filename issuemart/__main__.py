@@ -16,9 +16,11 @@ import argparse
 import inspect
 import sys
 
-from issuemart.plans import analytics, audit, exports, files, incremental, issues, marts, models, quality
+from issuemart.plans import (activity, analytics, audit, exports, fields, files, incremental, issues, marts, models,
+                             quality, refresh, versions)
 
-MODULES = [issues, analytics, audit, exports, files, incremental, marts, models, quality]
+MODULES = [issues, activity, analytics, audit, exports, fields, files, incremental, marts, models, quality, refresh,
+           versions]
 
 
 # Building blocks that other jobs read from, not jobs of their own.

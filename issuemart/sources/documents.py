@@ -61,17 +61,27 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("valid", is_single_json_object("payload"))
 
 
+def parsed_issue(text, issue: T.StructType = ISSUE_TEXT_LEAVES) -> Column:
+    """The text of one element of ``issues`` as an issue; one that is no object becomes an issue of nulls."""
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in issue.fields])
+    return F.coalesce(F.from_json(text, issue, STRICT_JSON), empty)
+
+
 def _issues(schema: T.StructType) -> Column:
     """The ``issues`` array of a document. One element that is no object would make the whole
-    array null; the elements of such a document are then parsed one by one, and that one
-    becomes an issue of nulls."""
+    array null; the elements of such a document are then parsed one by one."""
     issue = schema["issues"].dataType.elementType
     texts = F.from_json("payload", _ELEMENT_TEXTS, STRICT_JSON)["issues"]
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in issue.fields])
-    one_by_one = F.transform(texts, lambda text: F.coalesce(F.from_json(text, issue, STRICT_JSON), empty))
+    one_by_one = F.transform(texts, lambda text: parsed_issue(text, issue))
     return F.coalesce(F.from_json("payload", schema, STRICT_JSON)["issues"], one_by_one)
 
 
+def issue_texts(valid_docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Like ``issue_elements``, with each element as the text it has in the document."""
+    texts = F.from_json("payload", _ELEMENT_TEXTS, STRICT_JSON)["issues"]
+    return valid_docs.select(*keep, F.posexplode(texts).alias("position", "issue_text"))
+
+
 def issue_elements(valid_docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of a valid document's ``issues`` array, with its 0-based position.
 
