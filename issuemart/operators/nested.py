@@ -18,8 +18,8 @@ def unwrap_envelope(documents: DataFrame, array_col: str, keep: list[str] | None
 
 def flatten_child_array(parents: DataFrame, parent_key: str, array_col: str,
                         fields: dict[str, str] | None, key_alias: str = "IssueId",
-                        value_alias: str = "Value") -> DataFrame:
-    """Child table of one array column.
+                        value_alias: str = "Value", extra: list[str] | None = None) -> DataFrame:
+    """Child table of one array column, with the parents' ``extra`` columns at its end.
 
     ``fields`` maps output column -> path inside the element (``user.Id``); when it is
     None the element itself becomes ``value_alias``. A null or empty array gives no
@@ -29,19 +29,21 @@ def flatten_child_array(parents: DataFrame, parent_key: str, array_col: str,
     if array_col not in parents.columns:
         names = [value_alias] if fields is None else list(fields)
         return parents.where(F.lit(False)).select(
-            F.col(parent_key).alias(key_alias), *[F.lit(None).cast("string").alias(name) for name in names])
-    exploded = parents.select(F.col(parent_key).alias(key_alias), F.explode(array_col).alias("_e"))
+            F.col(parent_key).alias(key_alias), *[F.lit(None).cast("string").alias(name) for name in names], *(extra or []))
+    exploded = parents.select(F.col(parent_key).alias(key_alias), F.explode(array_col).alias("_e"), *(extra or []))
     if fields is None:
-        return exploded.select(key_alias, F.col("_e").alias(value_alias))
+        return exploded.select(key_alias, F.col("_e").alias(value_alias), *(extra or []))
     return exploded.select(
-        key_alias, *[F.col("_e." + path).alias(name) for name, path in fields.items()]
+        key_alias, *[F.col("_e." + path).alias(name) for name, path in fields.items()], *(extra or [])
     )
 
 
 def unpivot_bag(parents: DataFrame, parent_key: str, bag_col: str, key_alias: str = "IssueId",
-                name_alias: str = "AttributeKey", value_alias: str = "AttributeValue") -> DataFrame:
-    """Entity-attribute-value rows of a bag, null values dropped: a ``map<string,string>``, or a
-    struct as an inferred JSON schema has it.
+                name_alias: str = "AttributeKey", value_alias: str = "AttributeValue",
+                extra: list[str] | None = None) -> DataFrame:
+    """Entity-attribute-value rows of a bag, null values dropped, then the parents' ``extra``
+    columns. The bag is a ``map<string,string>``, an array of its entries, or a struct as an
+    inferred JSON schema has it.
 
     Keys are data, not columns, so new or oddly named keys (quotes, dots, backticks)
     need no change to the job.
@@ -49,7 +51,8 @@ def unpivot_bag(parents: DataFrame, parent_key: str, bag_col: str, key_alias: st
     bag = F.col(bag_col)
     if isinstance(parents.schema[bag_col].dataType, T.StructType):
         bag = F.from_json(F.to_json(bag), "map<string,string>")
+    entries = F.inline(bag) if isinstance(parents.schema[bag_col].dataType, T.ArrayType) else F.explode(bag)
     return (
-        parents.select(F.col(parent_key).alias(key_alias), F.explode(bag).alias(name_alias, value_alias))
+        parents.select(F.col(parent_key).alias(key_alias), entries.alias(name_alias, value_alias), *(extra or []))
         .where(F.col(value_alias).isNotNull())
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemart.functions.timestamps import normalize_timestamp
-from issuemart.operators.modeling import with_dense_key
+from issuemart.operators.modeling import latest_per_key, with_dense_key
 from issuemart.operators.quality import union_all
 from issuemart.plans import files as FI
 from issuemart.plans import marts as M
@@ -18,6 +19,8 @@ from issuemart.sources.io import read_landed_files, table_preview
 from issuemart.sources.sinks import export_csv, row_counts
 
 PREVIEW_ROWS = 3
+# What tells one delivery of an issue from the others, the greatest being the current one.
+DELIVERY = ["exported_at", "payload_no", "position", "file_name"]
 _log = logging.getLogger(__name__)
 
 
@@ -29,6 +32,41 @@ def export_documents(spark: SparkSession, files_dir: str) -> DataFrame:
     return with_dense_key(docs.withColumn("exported_at", exported), "payload", "payload_no")
 
 
+def records_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The current record of each issue, put together again from the source tables.
+
+    Child rows are matched with the current delivery and gathered by issue, so a list is never
+    longer than the array that it had in its document.
+    """
+    flat = tables["src_Issues"].where(F.col("IssueId").isNotNull())
+    current = latest_per_key(flat.withColumn("delivery", F.struct(*DELIVERY)), "IssueId", "delivery")
+
+    def person(uid: str, name: str, email: str) -> Column:
+        return F.struct(F.col(uid).alias("Id"), F.col(name).alias("FriendlyName"), F.col(email).alias("Email"))
+
+    user = F.struct(person("UserId", "Name", "Email").alias("user"))
+    actor = F.struct(F.col("TriggeredByUserId").alias("Id"), F.col("TriggeredByName").alias("FriendlyName"))
+    children = {
+        "owners": ("src_Owners", user),
+        "contributors": ("src_Contributors", user),
+        "departments": ("src_Departments", F.struct(F.struct("DepartmentTypeId", F.col("DepartmentName").alias("Name")).alias("type"))),
+        "events": ("src_Events", F.struct(F.col("EventName").alias("event"), F.col("EventTimestamp").alias("timestamp"),
+                                          actor.alias("by"), F.col("Carrier").alias("carrier"))),
+        "CustomAttributeData": ("src_CustomAttributes", F.struct("AttributeKey", "AttributeValue")),
+    }
+    rows = [tables[table].select("IssueId", F.struct(*DELIVERY).alias("delivery"), entry.alias(array))
+            for array, (table, entry) in children.items()]
+    entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    wanted = current.select("IssueId", F.col("delivery").alias("current"))
+    gathered = entries.join(wanted, "IssueId").where(F.col("delivery").eqNullSafe(F.col("current"))).groupBy("IssueId").agg(
+        *[F.collect_list(array).alias(array) for array in children])
+    return current.join(gathered, "IssueId", "left").select(
+        F.col("IssueId").alias("Id"), "Title", "Type", F.col("CreatedAt").alias("RaisedAtTimestamp"), "DateIdentified",
+        "DateOccurred", "ImpactsCustomer", "IsExternalIssue", F.struct(F.col("SourceStatus").alias("Status")).alias("issueStatus"),
+        person("ModifiedBy_UserId", "ModifiedBy_Name", "ModifiedBy_Email").alias("modifiedByUser"), *children,
+        F.col("delivery").alias("received_at"))
+
+
 def json_export_to_marts(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack a folder of export files, one JSON document each, and build the marts from them.
 
@@ -36,18 +74,18 @@ def json_export_to_marts(spark: SparkSession, files_dir: str, out_dir: str | Non
     times the greatest text wins, and within a document the last element. Arrays and fields
     that no file has give empty tables or nulls. Malformed documents are quarantined; files
     of zero bytes hold no document and are passed over. The first rows of each source table
-    are logged. Returns the row count of each written table with its layer.
+    are logged. The marts are built from the written source tables. Returns the row count of each written table with its layer.
     """
     pin_utc(spark)
     out = out_dir or scratch_path(spark, "export")
-    order = ["exported_at", "payload_no"]
-    sources = FI.unpack_documents(spark, export_documents(spark, files_dir), out + "/source", keep=order)
+    keep = [name for name in DELIVERY if name != "position"]
+    sources = FI.unpack_documents(spark, export_documents(spark, files_dir), out + "/source", keep=keep)
     quarantine = {FI.QUARANTINE: sources.pop(FI.QUARANTINE)}
     for name, path in sources.items():
         _log.info("%s: %s", name, table_preview(spark.read.parquet(path), PREVIEW_ROWS, ["IssueId"]).collect())
 
-    issues = spark.read.parquet(out + "/source/" + FI.STAGED_ISSUES)
-    marts = M.build_marts(spark, issues.withColumn("received_at", F.struct(*order, "position")), out + "/parquet")
+    records = records_from_tables({name: spark.read.parquet(path) for name, path in sources.items()})
+    marts = M.build_marts(spark, records, out + "/parquet")
     for name, path in marts.items():
         export_csv(spark.read.parquet(path), out + "/csv/" + name)
     return union_all([

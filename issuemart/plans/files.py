@@ -60,15 +60,17 @@ def unpack_documents(spark: SparkSession, docs: DataFrame, out_dir: str, keep: l
     """Parse valid documents once into a staging table, then write the eight source tables
     and the quarantine table, each replacing only its own folder. Returns name -> path.
 
-    The staging table also has the documents' columns named in ``keep``.
+    The source tables also have the documents' columns named in ``keep`` and, with any, each
+    issue's ``position`` in its document.
     """
     staged_path = write_parquet_table(
-        D.typed_issues(D.issue_elements(docs.where("valid"), ["file_name", *(keep or [])])), out_dir + "/" + STAGED_ISSUES
+        D.typed_issues(D.issue_elements(docs.where("valid"), keep or ["file_name"])), out_dir + "/" + STAGED_ISSUES
     )
     staged = spark.read.parquet(staged_path)
+    extra = [*keep, "position"] if keep else None
     written = {}
     for name, build in I.SOURCE_TABLE_BUILDERS.items():
-        written[name] = write_parquet_table(build(staged), out_dir + "/" + name)
+        written[name] = write_parquet_table(build(staged, extra), out_dir + "/" + name)
     written[QUARANTINE] = write_parquet_table(quarantine_from(docs), out_dir + "/" + QUARANTINE)
     return written
 

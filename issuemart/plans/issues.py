@@ -100,32 +100,32 @@ def src_issues_from(issues: DataFrame, extra: list[str] | None = None) -> DataFr
     )
 
 
-def src_owners_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "owners", OWNER_FIELDS)
+def src_owners_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "owners", OWNER_FIELDS, extra=extra)
 
 
-def src_contributors_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "contributors", OWNER_FIELDS)
+def src_contributors_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "contributors", OWNER_FIELDS, extra=extra)
 
 
-def src_departments_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "departments", DEPARTMENT_FIELDS)
+def src_departments_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "departments", DEPARTMENT_FIELDS, extra=extra)
 
 
-def src_tags_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "tags", None)
+def src_tags_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "tags", None, extra=extra)
 
 
-def src_attachments_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "attachments", ATTACHMENT_FIELDS)
+def src_attachments_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "attachments", ATTACHMENT_FIELDS, extra=extra)
 
 
-def src_events_from(issues: DataFrame) -> DataFrame:
-    return flatten_child_array(issues, "Id", "events", EVENT_FIELDS)
+def src_events_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return flatten_child_array(issues, "Id", "events", EVENT_FIELDS, extra=extra)
 
 
-def src_custom_attributes_from(issues: DataFrame) -> DataFrame:
-    return unpivot_bag(issues, "Id", "CustomAttributeData")
+def src_custom_attributes_from(issues: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return unpivot_bag(issues, "Id", "CustomAttributeData", extra=extra)
 
 
 SOURCE_TABLE_BUILDERS = {

@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from issuemart.operators.nested import flatten_child_array, unpivot_bag
-from issuemart.plans import exports
+from issuemart.plans import exports, marts
+from issuemart.sources.tables import read_table
 
 
 def test_folder_of_exports_becomes_marts(spark, scratch):
@@ -30,6 +33,20 @@ def test_folder_of_exports_becomes_marts(spark, scratch):
     assert current == {"a": "last", "b": None}
 
 
+def test_marts_from_source_tables_equal_those_from_nested_records(spark, sf001, scratch):
+    """Also with the same text under two names, which must not double an issue's owners."""
+    docs = read_table(spark, sf001, "issue_files").select("payload").distinct()
+    for name in ("a", "b"):
+        docs.write.option("maxRecordsPerFile", 1).text(f"{scratch}/land/{name}")
+    exports.json_export_to_marts(spark, scratch + "/land", scratch + "/out")
+    staged = spark.read.parquet(scratch + "/out/source/_staged_issues")
+    nested = marts.build_marts(spark, staged.withColumn("received_at", F.struct(*exports.DELIVERY)), scratch + "/nested")
+    for name, path in nested.items():
+        expected, found = spark.read.parquet(path), spark.read.parquet(f"{scratch}/out/parquet/{name}")
+        assert found.schema == expected.schema and found.count() == expected.count() > 0
+        assert found.exceptAll(expected).count() == 0, name
+
+
 def test_absent_arrays_and_struct_bags(spark):
     issues = spark.createDataFrame([("a", ("1", None))], "Id string, bag struct<`odd key`:string,none:string>")
     owners = flatten_child_array(issues, "Id", "owners", {"UserId": "user.Id"})
