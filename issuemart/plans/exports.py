@@ -19,6 +19,8 @@ from issuemart.sources.io import read_landed_files, table_preview
 from issuemart.sources.sinks import export_csv, row_counts
 
 PREVIEW_ROWS = 3
+# Documents are dealt to tasks by their time and so many first characters, and sorted there by all.
+TEXT_START = 256
 # What tells one delivery of an issue from the others, the greatest being the current one.
 DELIVERY = ["exported_at", "payload_no", "position", "file_name"]
 _log = logging.getLogger(__name__)
@@ -26,10 +28,11 @@ _log = logging.getLogger(__name__)
 
 def export_documents(spark: SparkSession, files_dir: str) -> DataFrame:
     """Every file under ``files_dir`` as a classified document with what orders it: the time
-    it says it was exported at, then ``payload_no``, the rank of its text."""
+    it says it was exported at, then ``payload_no``, its rank by that time and its text."""
     docs = D.classify_documents(D.distinct_documents(read_landed_files(spark, files_dir)))
     exported = F.when(F.col("valid"), normalize_timestamp(F.get_json_object("payload", "$.exported_at")))
-    return with_dense_key(docs.withColumn("exported_at", exported), "payload", "payload_no")
+    return with_dense_key(docs.withColumn("exported_at", exported), ["exported_at", "payload"], "payload_no",
+                          range_by=["exported_at", F.substring("payload", 1, TEXT_START)])
 
 
 def records_from_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -33,6 +35,31 @@ def test_folder_of_exports_becomes_marts(spark, scratch):
     assert current == {"a": "last", "b": None}
 
 
+_RANK_LONG_DOCUMENTS = """
+import sys
+from pyspark.sql import SparkSession
+from issuemart.plans.exports import export_documents
+spark = SparkSession.builder.master("local[2]").config(map={
+    "spark.driver.maxResultSize": "2m", "spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC", "spark.checkpoint.dir": sys.argv[2]}).getOrCreate()
+rows = export_documents(spark, sys.argv[1]).selectExpr("payload_no", "right(payload, 5) as ending").collect()
+print([r["ending"][:3] for r in sorted(rows)])
+"""
+
+
+def test_long_documents_are_ranked_without_sending_them_to_the_driver(scratch):
+    """Made-up documents of 8 MB in all, alike but for their last characters; results may take 2 MB."""
+    os.makedirs(scratch + "/land")
+    for i in range(40):
+        with open(f"{scratch}/land/{i * 7 % 40}.json", "w") as out:
+            out.write(json.dumps({"exported_at": "2025-01-01", "note": "x" * 200_000 + f"{i:03}"}))
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", _RANK_LONG_DOCUMENTS, scratch + "/land", scratch + "/kept"],
+                         env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert run.stdout.split("\n")[-2] == str([f"{i:03}" for i in range(40)])
+
+
 def test_marts_from_source_tables_equal_those_from_nested_records(spark, sf001, scratch):
     """Also with the same text under two names, which must not double an issue's owners."""
     docs = read_table(spark, sf001, "issue_files").select("payload").distinct()
