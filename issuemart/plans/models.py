@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VarianceThresholdSelector, VectorAssembler,
+)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,19 +129,24 @@ def resolution_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_classifier_pipeline(word_buckets: int = 1 << 18) -> Pipeline:
-    """Words are hashed into ``word_buckets`` columns; a larger vocabulary wants more of them."""
+    """Words are hashed into ``word_buckets`` columns; a larger vocabulary wants more of them.
+
+    Columns that are the same in all examples, such as buckets without a word, would get the weight
+    0. They are left out before the regression, whose every step sends all weights to each task and back.
+    """
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=word_buckets)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     label = StringIndexer(inputCol="type_label", outputCol="label", stringOrderType="alphabetAsc",
                           handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["tfidf", "priority_oh", "band_oh", "escalated_oh"], outputCol="features")
+    used = VarianceThresholdSelector(featuresCol="tfidf", outputCol="words", varianceThreshold=0.0)
+    assembler = VectorAssembler(inputCols=["words", "priority_oh", "band_oh", "escalated_oh"], outputCol="features")
     cats = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in ["priority", "band", "escalated"]]
     encoder = OneHotEncoder(inputCols=[c + "_ix" for c in ["priority", "band", "escalated"]],
                             outputCols=[c + "_oh" for c in ["priority", "band", "escalated"]], handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                             family="multinomial")
-    return Pipeline(stages=[tokens, tf, idf, label] + cats + [encoder, assembler, lr])
+    return Pipeline(stages=[tokens, tf, idf, label] + cats + [encoder, used, assembler, lr])
 
 
 def type_examples(features: DataFrame) -> DataFrame:
@@ -160,7 +167,9 @@ def type_examples(features: DataFrame) -> DataFrame:
 def issue_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted type for every current issue, flagging missing or inconsistent given types."""
     examples = type_examples(staged_features(spark, tables_dir))
-    model = type_classifier_pipeline().fit(examples.where(F.col("type_label").isNotNull()))
+    # Each task of a fitting step returns a vector as wide as the word buckets: one task for each core will do.
+    known = examples.where(F.col("type_label").isNotNull()).coalesce(spark.sparkContext.defaultParallelism)
+    model = type_classifier_pipeline().fit(known)
     labels = model.stages[3].labels
     scored = model.transform(examples)
     names = F.array(*[F.lit(x) for x in labels])

@@ -32,11 +32,20 @@ def test_type_classifier_learns_text_signal_on_held_out_rows(spark):
     df = spark.createDataFrame(rows, "NaturalKey string, Type string, text string, priority string, band string, "
                                      "escalated string, type_label string")
     train, test = _split(df)
-    scored = MO.type_classifier_pipeline().fit(train).transform(test)
+    model = MO.type_classifier_pipeline().fit(train)
+    assert model.stages[-1].numFeatures <= len(filler) + 9 + 6  # no weights for buckets without a word
+    scored = model.transform(test)
     accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert accuracy > 0.9
 
 
+def test_type_classifier_learns_from_attributes_when_all_texts_are_equal(spark):
+    rows = [(str(i), "same words", "P1" if i % 2 else "P2", "1", "none", "issue" if i % 2 else "incident") for i in range(40)]
+    df = spark.createDataFrame(rows, "NaturalKey string, text string, priority string, band string, escalated string, type_label string")
+    scored = MO.type_classifier_pipeline().fit(df).transform(df)
+    assert scored.where("prediction <> label").count() == 0
+
+
 def test_type_classifier_scores_every_current_issue(spark, sf001):
     out = MO.issue_type_classifier(spark, sf001)
     rows = out.collect()
