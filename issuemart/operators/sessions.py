@@ -33,7 +33,7 @@ def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
         ).cast("int"),
     ).withColumn("_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     checkpoint_dir(events.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = local.drop("_new").checkpoint(eager=True)
     summary = local.groupBy(key, "_chunk").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_local").alias("_count")
     )
@@ -55,5 +55,5 @@ def assign_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
     return (
         local.join(stitched, [key, "_chunk"], "inner")
         .withColumn(session_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_chunk", "_new", "_local", "_offset")
+        .drop("_chunk", "_local", "_offset")
     )

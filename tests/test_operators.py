@@ -125,3 +125,15 @@ def test_components_converge_on_a_long_chain(spark):
     edge_df = spark.createDataFrame(edges, "node string, via string")
     got = {r["component"] for r in min_label_components(node_df, edge_df, "node", "via").collect()}
     assert got == {"c0000"}
+
+
+def test_first_delivery_carries_each_value_once(spark):
+    """Ties go to the fewest nulls, then the smallest values; the aggregate holds no second copy of the row."""
+    from issuemart.operators.modeling import earliest_per_key
+
+    rows = [(1, 5, "a", None), (1, 5, "c", "x"), (1, 5, "b", "x"), (1, 6, "a", "a"), (None, 1, "a", "a"), (2, 9, None, None)]
+    df = spark.createDataFrame(rows, "seq int, received int, name string, carrier string")
+    first = earliest_per_key(df, "seq", "received", ["name", "carrier", "received"], prefer_complete=True)
+    assert first.columns == ["seq", "name", "carrier", "received"]
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "b", "x", 5), (2, None, None, 9)]
+    assert "min_by" not in first._jdf.queryExecution().optimizedPlan().toString()
