@@ -216,3 +216,13 @@ def test_open_risk_events_equal_one_pass_over_all_files(spark, sf001, scratch):
     expected = FI.I.issue_facts(current).where("Type = 'risk_event' and IsOpen").select(SR.OUTPUT)
     found = SR.open_risk_events(spark, scratch)
     assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_one_partition_is_written_without_another_shuffle(spark, scratch):
+    from issuemart.sources.sinks import overwrite_partitions
+
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "7L as batch_id")
+    for _ in range(2):
+        overwrite_partitions(rows, scratch + "/out", ["batch_id"], deal=False)
+    stored = spark.read.parquet(scratch + "/out")
+    assert stored.count() == 100 and len(stored.inputFiles()) == 4  # each task wrote its own rows
