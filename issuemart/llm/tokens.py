@@ -25,6 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark import TaskContext
@@ -37,7 +38,7 @@ LENGTH = 2048
 BATCH = 256
 END = 0
 END_IDS = np.array([END], np.uint32)
-CHARACTERS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 22
 KNOWN_CHARACTERS = 1 << 22  # of the words that an encoder learns before it forgets older ones
 
 _space_run = re.compile(r" \s")
@@ -53,13 +54,23 @@ def byte_characters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 0x100 + i for i, b in enumerate(others)}
 
 
+def strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def flat_ids(column: pa.LargeBinaryArray) -> np.ndarray:
+    """All ids of a new column of 32-bit integers in bytes, end to end."""
+    return np.frombuffer(column.buffers()[2] or b"", np.uint32)
+
+
 class Encoder:
     """Encodes whole texts as the tokenizers library does without adding special tokens.
 
     Byte-level tokenizers never merge across the start of a space, so for those each word is
-    encoded once and then looked up. The unseen words of many texts go to the library in one
-    call. After every ``KNOWN_CHARACTERS`` of them, those not met since the time before are
-    forgotten. Other tokenizers, and texts that hold an added token, go to the library whole.
+    encoded once and then looked up. Arrow finds the distinct words of many texts, and the
+    unseen ones go to the library in one call. After every ``KNOWN_CHARACTERS`` of them, those
+    not met since the time before are forgotten. Other tokenizers, and texts that hold an added
+    token or a zero character, go to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -77,7 +88,7 @@ class Encoder:
             and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and all(chr(c) in ids for c in self.characters.values())
         )
-        self.added = [token["content"] for token in parts.get("added_tokens", [])]
+        self.unsplit = ["\0", *(token["content"] for token in parts.get("added_tokens", []))]
         self.pieces = Tokenizer.from_str(definition)  # for text that is cut already
         self.pieces.pre_tokenizer = CharDelimiterSplit("\0")
         self.n_bytes = np.zeros(max(ids.values(), default=0) + 1, np.int64)  # of each token
@@ -90,30 +101,32 @@ class Encoder:
         line = "\0".join(pieces).encode().decode("latin-1").translate(self.characters | {0: 0})
         return self.pieces.encode_batch_fast([line], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word. Where words start with a space, all of them can be cut at once."""
-        joined = [w for w in words if w[:1] == " " and w[1:2].strip() and "\0" not in w]
-        found = {}
-        for word in words.difference(joined):
-            parts = [part.encode().decode("latin-1").translate(self.characters) for part in _cuts.findall(word)]
-            found[word] = array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        found, joined = {}, []
+        for word in words:
+            if word[:1] == " " and word[1:2].strip():
+                joined.append(word)
+            else:
+                parts = [part.encode().decode("latin-1").translate(self.characters) for part in _cuts.findall(word)]
+                found[word] = array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
         if joined:
-            pieces = _cuts.findall("".join(joined))
-            distinct = list(set(pieces))
+            pieces = pa.array(_cuts.findall("".join(joined)), pa.large_string()).dictionary_encode()
+            distinct = strings(pieces.dictionary)
             known = self._slices(np.array(self._encode_pieces(distinct), np.uint32), distinct)
-            found.update(self._slices(np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32), joined))
+            found.update(zip(joined, self._slices(flat_ids(known.take(pieces.indices)), joined).to_pylist(), strict=True))
         return found
 
-    def _slices(self, ids: np.ndarray, texts: list[str]) -> dict[str, bytes]:
+    def _slices(self, ids: np.ndarray, texts: list[str]) -> pa.LargeBinaryArray:
         """Cut the ids of texts that follow each other, by the bytes that the texts and tokens have."""
         sizes = map(len, texts if "".join(texts).isascii() else map(str.encode, texts))
         ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(np.fromiter(sizes, np.int64, len(texts)))) + 1
-        ends, all_ids = (4 * ends).tolist(), ids.tobytes()
-        return dict(zip(texts, map(all_ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        offsets = np.concatenate([[0], 4 * ends])
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-    def _split(self, text: str) -> list[str]:
-        plain = "\0" not in text and not _space_run.search(text)
-        return text.replace(" ", "\0 ").split("\0") if plain else _cuts.findall(text)
+    def _split(self, text: str) -> str:
+        """The text with a zero character between its words."""
+        return "\0".join(_cuts.findall(text)) if _space_run.search(text) else text.replace(" ", "\0 ")
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text is empty."""
@@ -128,21 +141,29 @@ class Encoder:
         yield from self._encode(waiting)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [not self.by_word or any(token in text for token in self.added) for text in texts]
-        words = [[] if w else self._split(text) for text, w in zip(texts, whole, strict=True)]
-        new = set[str]().union(*words).difference(self.known)
-        again = new & self.older.keys()
-        self.known.update((word, self.older[word]) for word in again)
-        self.known.update(self._encode_words(new - again))
+        whole = [not self.by_word or any(token in text for token in self.unsplit) for text in texts]
+        split = ["" if w else self._split(text) for text, w in zip(texts, whole, strict=True)]
+        words = pc.split_pattern(pa.array(split, pa.large_string()), "\0")
+        coded = words.flatten().dictionary_encode()
+        distinct = strings(coded.dictionary)
+        new = [word for word in distinct if word not in self.known]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self.known.update(self._encode_words([word for word in new if word not in self.older]))
         self.held += sum(map(len, new))
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()] // 4
+        every = flat_ids(ids)
         found = [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if w
-            else np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32)
-            for text, own, w in zip(texts, words, whole, strict=True)]
+            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if w else every[start:end]
+            for text, start, end, w in zip(texts, ends[:-1].tolist(), ends[1:].tolist(), whole, strict=True)]
         if self.held > KNOWN_CHARACTERS:
             self.older, self.known, self.held = self.known, {}, 0
         return found
 
+    def forget(self) -> None:
+        """Free the memory of all known words."""
+        self.older, self.known, self.held = {}, {}, 0
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
