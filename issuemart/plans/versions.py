@@ -26,6 +26,7 @@ def load_month(store: BucketTable, deliveries: DataFrame, month: str) -> bool:
     """Merge one month's latest deliveries (flat rows, one for each issue) into the store.
 
     Rows remember the load that first brought their issue and the last one that delivered it.
+    They are shuffled once, by bucket, both to meet and to be written.
     """
     versions = store.versions()
     number = F.lit(versions[-1]["version"] + 1 if versions else 1)
@@ -35,10 +36,11 @@ def load_month(store: BucketTable, deliveries: DataFrame, month: str) -> bool:
     def merge(stored: DataFrame | None) -> DataFrame:
         both = new if stored is None else stored.unionByName(new)
         latest = F.max_by(F.struct(*values), "last_version").alias("latest")
-        return both.groupBy("IssueId").agg(latest, F.min("first_version").alias("first_version")).select(
-            "IssueId", "latest.*", "first_version")
+        together = both.withColumn("bucket", store.bucket()).repartition("bucket").groupBy("bucket", "IssueId")
+        return together.agg(latest, F.min("first_version").alias("first_version")).select(
+            "IssueId", "latest.*", "first_version", "bucket")
 
-    return store.rewrite(deliveries, merge, load=month)
+    return store.rewrite(deliveries, merge, load=month, dealt=True)
 
 
 def versioned_issue_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -70,12 +70,14 @@ class BucketTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame | None], DataFrame], load: str) -> bool:
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame | None], DataFrame], load: str,
+                dealt: bool = False) -> bool:
         """Give the buckets of ``keys`` new contents: what ``change`` makes of their stored rows (None
         for a new table). It must leave the rows of other keys as they are.
 
         ``load`` names this load. One that is stored already is not repeated; returns whether
-        anything was written.
+        anything was written. With ``dealt``, the new contents have their bucket as column
+        ``bucket`` and lie together by it, so they are written without another shuffle.
         """
         stored = self.versions()
         if any(m["load"] == load for m in stored):
@@ -84,11 +86,11 @@ class BucketTable:
         rows = change(self._read(stored[-1], touched) if stored else None)
         number = stored[-1]["version"] + 1 if stored else 1
         folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
-            f"{self.path}/data/load={folder}")
+        placed = rows if dealt else rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        placed.write.partitionBy("bucket").parquet(f"{self.path}/data/load={folder}")
         written = [name.partition("=")[2] for name in self._files(f"data/load={folder}")[2] if name.startswith("bucket=")]
         kept = {b: f for b, f in stored[-1]["buckets"].items() if int(b) not in touched} if stored else {}
-        self._publish({"version": number, "load": load, "count": self.buckets, "schema": rows.schema.jsonValue(),
+        self._publish({"version": number, "load": load, "count": self.buckets, "schema": (rows.drop("bucket") if dealt else rows).schema.jsonValue(),
                        "buckets": kept | dict.fromkeys(written, folder)})
         return True
 

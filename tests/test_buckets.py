@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from issuemart.plans import issues as I
 from issuemart.plans import marts as M
 from issuemart.plans import refresh as R
+from issuemart.plans.incremental import MERGED_COLUMNS
+from issuemart.plans.versions import load_month
 from issuemart.sources.buckets import BucketTable
 from issuemart.sources.tables import read_table
 
@@ -44,6 +46,29 @@ def test_removed_keys_leave_and_empty_loads_count(spark, scratch):
     assert len(table.versions()) == 3 and table.read().columns == ["id", "n"]
 
 
+def test_monthly_loads_shuffle_their_rows_once(spark, scratch, monkeypatch):
+    table = BucketTable(spark, scratch + "/t", "IssueId", buckets=4)
+    values = [F.lit(None).cast("string").alias(c) for c in MERGED_COLUMNS if c != "IssueId"]
+    plans, rewrite = [], table.rewrite
+
+    def watched(keys, change, load, dealt=False):
+        def changed(stored):
+            found = change(stored)
+            plans.append(found._jdf.queryExecution().executedPlan().toString())
+            return found
+
+        assert dealt  # else writing shuffles them again
+        return rewrite(keys, changed, load, dealt=dealt)
+
+    monkeypatch.setattr(table, "rewrite", watched)
+    for month, ids in (("2024-01-01", range(0, 60)), ("2024-02-01", range(40, 90))):
+        load_month(table, spark.createDataFrame([(f"i{i}",) for i in ids], "IssueId string").select("IssueId", *values), month)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    found = {r["IssueId"]: (r["first_version"], r["last_version"]) for r in table.read().collect()}
+    assert found == {f"i{i}": (1 if i < 60 else 2, 1 if i < 40 else 2) for i in range(90)}
+    assert "bucket" not in table.read().columns and table.read(1).count() == 60
+
+
 def test_a_failed_load_leaves_the_last_version(spark, scratch):
     table = BucketTable(spark, scratch + "/t", "id")
     first = spark.createDataFrame([("a", 1), ("b", 2)], ROWS)
