@@ -123,6 +123,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", key
                 if total >= IDS_AT_ONCE or at + len(sizes) == len(batch):
                     yield pieces(batch.column("doc_id").slice(at, len(sizes)), sizes, held)
                     at, total, sizes, held = at + len(sizes), 0, [], []
+        encode.forget()
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, length int, ids binary")

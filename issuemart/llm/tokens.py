@@ -161,13 +161,17 @@ class Encoder:
         return found
 
     def forget(self) -> None:
-        """Free the memory of all known words."""
+        """Free the memory of all known words, since idle Python workers stay for other tasks."""
         self.older, self.known, self.held = {}, {}, 0
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """The encoder of this Python process, so that it lives as long as Spark keeps the worker."""
+    """The encoder of this Python process, so that it lives as long as Spark keeps the worker.
+
+    Tasks call :meth:`Encoder.forget` at their end.
+    """
     return Encoder(definition)
 
 
@@ -266,6 +270,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, text: str =
                 found.append(pa.table({"doc_id": pa.array(batch["doc_id"], pa.int64(), from_pandas=True),
                                        "n_tokens": pa.array(counts, pa.int64())}))
             writer.close()
+        encode.forget()
         none = pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64())})
         docs = pa.concat_tables([none, *found])
         counts = docs["n_tokens"].to_numpy()

@@ -110,6 +110,21 @@ def test_encoder_equals_the_library_and_forgets(monkeypatch):
     assert sum(map(len, encode.known | encode.older)) < 10_000
 
 
+def test_workers_keep_no_words_after_encoding(spark):
+    file = tokenizer_file("byte_bpe_50k.json")
+    definition = tokens.read_definition(file)
+
+    def known(batches):
+        for batch in batches:
+            encode = tokens.encoder(definition)
+            yield batch.assign(id=len(encode.known) + len(encode.older))
+
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('some words and number ', id) as text").repartition(8)
+    packing.encoded_pieces(docs, file).write.format("noop").mode("overwrite").save()
+    tokens.write_tokens(docs, scratch_path(spark, "token-test"), file)
+    assert {r["id"] for r in spark.range(0, 64, 1, 8).mapInPandas(known, "id long").collect()} == {0}
+
+
 def test_single_sequences_have_masks(tmp_path):
     import pyarrow as pa
 
