@@ -38,8 +38,9 @@ LENGTH = 2048
 BATCH = 256
 END = 0
 END_IDS = np.array([END], np.uint32)
-CHARACTERS_AT_ONCE = 1 << 22
-KNOWN_CHARACTERS = 1 << 22  # of the words that an encoder learns before it forgets older ones
+CHARACTERS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 13  # unseen words that go to the tokenizers library in one call
+KNOWN_CHARACTERS = 1 << 21  # of the words that an encoder meets before it forgets older ones, in UTF-8
 
 _space_run = re.compile(r" \s")
 # How byte-level tokenizers cut a text; merges never cross a cut.
@@ -67,10 +68,12 @@ class Encoder:
     """Encodes whole texts as the tokenizers library does without adding special tokens.
 
     Byte-level tokenizers never merge across the start of a space, so for those each word is
-    encoded once and then looked up. Arrow finds the distinct words of many texts, and the
-    unseen ones go to the library in one call. After every ``KNOWN_CHARACTERS`` of them, those
-    not met since the time before are forgotten. Other tokenizers, and texts that hold an added
-    token or a zero character, go to the library whole.
+    encoded once and then looked up. Arrow finds the distinct words of many texts and holds
+    the known ones, which as Python objects would take several times the memory. Unseen words
+    go to the library in groups, since it needs far more memory for tokens than for their ids.
+    After every ``KNOWN_CHARACTERS`` of words, those not met since the time before are
+    forgotten. Other tokenizers, and texts that hold an added token or a zero character, go to
+    the library whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -89,33 +92,52 @@ class Encoder:
             and all(chr(c) in ids for c in self.characters.values())
         )
         self.unsplit = ["\0", *(token["content"] for token in parts.get("added_tokens", []))]
-        self.pieces = Tokenizer.from_str(definition)  # for text that is cut already
+        self.pieces = Tokenizer(self.tokenizer.model)  # for text that is cut already
         self.pieces.pre_tokenizer = CharDelimiterSplit("\0")
         self.n_bytes = np.zeros(max(ids.values(), default=0) + 1, np.int64)  # of each token
         self.n_bytes[list(ids.values())] = list(map(len, ids))
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.held = 0  # characters of the known words
+        self._drop_words()
+
+    def _drop_words(self) -> None:
+        self.words, self.word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.met = np.zeros(0, bool)  # for each word, whether a text held it since words were forgotten
+        self.held = 0  # bytes of the words met
+
+    def _words(self, met: bool) -> dict[str, bytes]:
+        chosen = pa.array(self.met == met)
+        return dict(zip(self.words.filter(chosen).to_pylist(), self.word_ids.filter(chosen).to_pylist(), strict=True))
+
+    @property
+    def known(self) -> dict[str, bytes]:
+        """The words met since words were last forgotten, with their ids."""
+        return self._words(True)
+
+    @property
+    def older(self) -> dict[str, bytes]:
+        """The words that are forgotten next if no text holds them, with their ids."""
+        return self._words(False)
 
     def _encode_pieces(self, pieces: list[str]) -> list[int]:
         line = "\0".join(pieces).encode().decode("latin-1").translate(self.characters | {0: 0})
         return self.pieces.encode_batch_fast([line], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def _encode_words(self, words: list[str]) -> pa.LargeBinaryArray:
         """The ids of each word. Where words start with a space, all of them can be cut at once."""
-        found, joined = {}, []
-        for word in words:
-            if word[:1] == " " and word[1:2].strip():
-                joined.append(word)
-            else:
-                parts = [part.encode().decode("latin-1").translate(self.characters) for part in _cuts.findall(word)]
-                found[word] = array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        spaced = np.fromiter((word[:1] == " " and word[1:2].strip() != "" for word in words), bool, len(words))
+        joined = [word for word, s in zip(words, spaced, strict=True) if s]
+        others = [
+            array("I", [token.id for part in _cuts.findall(word)
+                        for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.characters))]).tobytes()
+            for word, s in zip(words, spaced, strict=True) if not s]
+        found = pa.array(others, pa.large_binary())
         if joined:
             pieces = pa.array(_cuts.findall("".join(joined)), pa.large_string()).dictionary_encode()
             distinct = strings(pieces.dictionary)
             known = self._slices(np.array(self._encode_pieces(distinct), np.uint32), distinct)
-            found.update(zip(joined, self._slices(flat_ids(known.take(pieces.indices)), joined).to_pylist(), strict=True))
-        return found
+            found = pa.concat_arrays([found, self._slices(flat_ids(known.take(pieces.indices)), joined)])
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(spaced, kind="stable")] = np.arange(len(words))
+        return found.take(pa.array(places))
 
     def _slices(self, ids: np.ndarray, texts: list[str]) -> pa.LargeBinaryArray:
         """Cut the ids of texts that follow each other, by the bytes that the texts and tokens have."""
@@ -140,29 +162,40 @@ class Encoder:
                 waiting, held = [], 0
         yield from self._encode(waiting)
 
+    def _look_up(self, distinct: pa.LargeStringArray) -> np.ndarray:
+        """The position of each of some distinct words in ``words``, where unseen ones are added."""
+        at = pc.index_in(distinct, value_set=self.words)
+        unseen = distinct.filter(at.is_null())
+        groups = [self._encode_words(strings(unseen.slice(k, WORDS_AT_ONCE))) for k in range(0, len(unseen), WORDS_AT_ONCE)]
+        at = at.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.words) + np.arange(len(unseen))
+        self.words, self.word_ids = pa.concat_arrays([self.words, unseen]), pa.concat_arrays([self.word_ids, *groups])
+        self.met = np.concatenate([self.met, np.zeros(len(unseen), bool)])
+        self.held += pc.sum(pc.binary_length(distinct.filter(pa.array(~self.met[at])))).as_py() or 0
+        self.met[at] = True
+        return at
+
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         whole = [not self.by_word or any(token in text for token in self.unsplit) for text in texts]
         split = ["" if w else self._split(text) for text, w in zip(texts, whole, strict=True)]
         words = pc.split_pattern(pa.array(split, pa.large_string()), "\0")
         coded = words.flatten().dictionary_encode()
-        distinct = strings(coded.dictionary)
-        new = [word for word in distinct if word not in self.known]
-        self.known.update((word, self.older[word]) for word in new if word in self.older)
-        self.known.update(self._encode_words([word for word in new if word not in self.older]))
-        self.held += sum(map(len, new))
-        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        at = self._look_up(coded.dictionary)
+        ids = self.word_ids.take(pa.array(at[coded.indices.to_numpy()]))
         ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()] // 4
         every = flat_ids(ids)
         found = [
             np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if w else every[start:end]
             for text, start, end, w in zip(texts, ends[:-1].tolist(), ends[1:].tolist(), whole, strict=True)]
         if self.held > KNOWN_CHARACTERS:
-            self.older, self.known, self.held = self.known, {}, 0
+            met = pa.array(self.met)
+            self.words, self.word_ids = self.words.filter(met), self.word_ids.filter(met)
+            self.met, self.held = np.zeros(len(self.words), bool), 0
         return found
 
     def forget(self) -> None:
         """Free the memory of all known words, since idle Python workers stay for other tasks."""
-        self.older, self.known, self.held = {}, {}, 0
+        self._drop_words()
         pa.default_memory_pool().release_unused()
 
 

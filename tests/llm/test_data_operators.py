@@ -125,6 +125,21 @@ def test_workers_keep_no_words_after_encoding(spark):
     assert {r["id"] for r in spark.range(0, 64, 1, 8).mapInPandas(known, "id long").collect()} == {0}
 
 
+def test_known_words_take_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    encode = tokens.Encoder(tokens.read_definition(tokenizer_file("byte_bpe_50k.json")))
+    words, before = 150_000, pa.total_allocated_bytes()
+    tracemalloc.start()
+    assert [len(ids) > words for ids in encode([" ".join(f"w{i:x}q" for i in range(words))])] == [True]
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert len(encode.known) == words
+    assert held < 100 * words
+
+
 def test_single_sequences_have_masks(tmp_path):
     import pyarrow as pa
 
