@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import functions as F
 
 from issuemart.operators.graph import min_label_components
 from issuemart.operators.modeling import with_dense_key
@@ -79,6 +80,40 @@ def test_near_duplicates_recall_and_precision(spark):
     assert set(got) <= truth
 
 
+def test_near_duplicate_pairs_across_blocks(spark):
+    texts = ["a b c d e f g h i", "a b c d e f g h i j", "a b c d e f g h x j", "q r s", "lone"]
+    rows = [(f"d{i:03d}", texts[min(i % 7, 4) if i < 100 else 0]) for i in range(130)]
+    rows.append(rows[0])  # the same row twice
+    rows.append((rows[1][0], texts[0]))  # an id with two texts
+
+    def jac(a, b):
+        a, b = set(a.split()), set(b.split())
+        return len(a & b) / len(a | b)
+
+    expected = sorted(
+        (min(a, b), max(a, b), jac(ta, tb)) for (a, ta), (b, tb) in itertools.combinations(rows, 2)
+        if a != b and jac(ta, tb) >= 0.8
+    )
+    df = spark.createDataFrame(rows, "id string, text string").select("id", word_set("text").alias("w"))
+    for block in (7, 40, 1000):
+        got = near_duplicate_pairs(df, "id", "w", 0.8, block=block).collect()
+        assert sorted(tuple(r) for r in got) == expected
+
+
+def test_pairs_of_one_large_group_are_spread_over_tasks(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be broadcast
+    df = spark.range(4000).select(F.col("id").cast("string").alias("id"), word_set(F.lit("same title")).alias("w"))
+    pairs = near_duplicate_pairs(df, "id", "w", 0.8)
+    try:
+        shares = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    assert sum(shares) == 4000 * 3999 // 2
+    assert max(shares) < 0.5 * sum(shares)
+
+
 def test_sessions_match_sequential_scan(spark):
     rng = random.Random(2)
     rows, t = [], dt.datetime(2025, 1, 1)
